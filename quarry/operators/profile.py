@@ -6,12 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType
+from pyspark.sql.types import StringType
 
 
 def _as_text(col, dtype):
-    if isinstance(dtype, DecimalType):
-        return F.format_string(f"%.{dtype.scale}f", col) if dtype.scale else col.cast("string")
     if isinstance(dtype, StringType):
         return col
     return col.cast("string")
@@ -22,7 +20,8 @@ def profile_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 
     Everything is computed in a single aggregation over the table.  Minimum and
     maximum use the column's own ordering and are then written as text
-    (decimals keep their scale, dates ISO, timestamps without trailing zeros).
+    (decimals keep their scale, dates ISO, timestamps without trailing zeros,
+    which is how Spark casts these types to text).
     """
     cols = list(cols or df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}

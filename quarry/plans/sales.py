@@ -366,9 +366,10 @@ def unpivot_lineitem(spark: SparkSession, root: str) -> DataFrame:
 
 
 UNPIVOT_LINEITEM_SQL = """
-UNPIVOT INCLUDE NULLS
-  (SELECT l_orderkey, l_linenumber, l_quantity, l_extendedprice, l_discount, l_tax FROM lineitem)
-ON l_quantity, l_extendedprice, l_discount, l_tax INTO NAME measure VALUE value
+SELECT l_orderkey, l_linenumber, 'l_quantity' AS measure, l_quantity AS value FROM lineitem
+UNION ALL SELECT l_orderkey, l_linenumber, 'l_extendedprice', l_extendedprice FROM lineitem
+UNION ALL SELECT l_orderkey, l_linenumber, 'l_discount', l_discount FROM lineitem
+UNION ALL SELECT l_orderkey, l_linenumber, 'l_tax', l_tax FROM lineitem
 """
 
 

@@ -68,7 +68,9 @@ def _close(a, b, rel):
 
 def rows_of_spark(df):
     cols = df.columns
-    return cols, [tuple(_norm(r[c]) for c in cols) for r in df.collect()]
+    table = df.toArrow()
+    data = [table.column(i).to_pylist() for i in range(table.num_columns)]
+    return cols, [tuple(_norm(v) for v in r) for r in zip(*data)] if data else []
 
 
 def rows_of_duck(con, sql):
