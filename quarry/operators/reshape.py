@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 def pivot_table(df: DataFrame, rows: Sequence[str], pivot_col: Column | str,
                 values: Sequence[str], measure: Column | None = None,
                 names: Sequence[str] | None = None, agg: str = "sum",
-                fill=0) -> DataFrame:
+                fill=0, extra: Sequence[Column] = ()) -> DataFrame:
     """Long to wide with the pivot values listed explicitly.
 
     One aggregation pass: for each listed value ``v`` the output column is
     ``agg(measure)`` over rows whose pivot column equals ``v`` (``agg='count'``
-    counts rows).  Missing combinations are ``fill``.
+    counts rows).  Missing combinations are ``fill``.  ``extra`` aggregations
+    (such as a total over all values, listed or not) run in the same pass.
     """
     pc = F.col(pivot_col) if isinstance(pivot_col, str) else pivot_col
     names = list(names or values)
@@ -30,7 +31,7 @@ def pivot_table(df: DataFrame, rows: Sequence[str], pivot_col: Column | str,
         else:
             e = getattr(F, agg)(F.when(hit, measure))
         exprs.append(F.coalesce(e, F.lit(fill)).alias(name) if fill is not None else e.alias(name))
-    return df.groupBy(*rows).agg(*exprs)
+    return df.groupBy(*rows).agg(*exprs, *extra)
 
 
 def unpivot_table(df: DataFrame, ids: Sequence[str], cols: Sequence[str],
