@@ -329,9 +329,10 @@ def expense_claims_ingest(spark: SparkSession, root: str, out_dir: str | None =
         .option("partitionOverwriteMode", "dynamic").partitionBy("claim_month").parquet(f"{out_dir}/claims")
     checked.filter(~F.col("is_valid")).select(*claims.columns, "failed_rules") \
         .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    clean = spark.read.parquet(f"{out_dir}/claims").select(
+    clean = spark.read.schema("claim_id bigint").parquet(f"{out_dir}/claims").select(
         "claim_id", F.lit(True).alias("is_valid"), F.array().cast("array<string>").alias("failed_rules"))
-    bad = spark.read.parquet(f"{out_dir}/quarantine").select("claim_id", F.lit(False).alias("is_valid"),
+    bad = spark.read.schema("claim_id bigint, failed_rules array<string>").parquet(f"{out_dir}/quarantine") \
+        .select("claim_id", F.lit(False).alias("is_valid"),
                                                              "failed_rules")
     return clean.unionByName(bad)
 

@@ -103,9 +103,9 @@ def staff_validate_quarantine(spark: SparkSession, root: str, out_dir: str | Non
     staff = _staff(spark, root)
     checked = staff_rules(staff, _departments(spark, root))
     write_split(checked, f"{out_dir}/clean", f"{out_dir}/quarantine", staff.columns)
-    clean = spark.read.parquet(f"{out_dir}/clean").select(
+    clean = spark.read.schema("staff_id bigint").parquet(f"{out_dir}/clean").select(
         "staff_id", F.lit(True).alias("is_valid"), F.array().cast("array<string>").alias("failed_rules"))
-    bad = spark.read.parquet(f"{out_dir}/quarantine").select(
+    bad = spark.read.schema("staff_id bigint, failed_rules array<string>").parquet(f"{out_dir}/quarantine").select(
         "staff_id", F.lit(False).alias("is_valid"), "failed_rules")
     return clean.unionByName(bad)
 
