@@ -43,3 +43,16 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 def day_number(c: Column | str) -> Column:
     """Days since 1970-01-01; an integer order key for range frames over dates."""
     return F.unix_date(F.to_date(col_(c)))
+
+
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def as_instant(c: Column | str) -> Column:
+    """TIMESTAMP whose UTC instant equals the wall-clock value (event-time watermarks need TIMESTAMP)."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), col_(c)))
+
+
+def as_wall_clock(c: Column | str) -> Column:
+    """Inverse of ``as_instant``: back to TIMESTAMP_NTZ, independent of the session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col_(c)), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
