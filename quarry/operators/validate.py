@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.files import partitioned_writer
+
 
 def failed_rules(rules: Sequence[tuple[str, Column]]) -> Column:
     """Sorted array of the codes whose condition is true (null conditions do not fail)."""
@@ -31,8 +33,6 @@ def write_split(checked: DataFrame, clean_path: str, quarantine_path: str,
     """Write valid rows unchanged to ``clean_path`` and failing rows with their codes to quarantine."""
     clean = checked.filter("is_valid").select(*data_cols)
     bad = checked.filter(~F.col("is_valid")).select(*data_cols, "failed_rules")
-    writer = clean.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    writer = partitioned_writer(clean, partition_by, mode) if partition_by else clean.write.mode(mode)
     writer.parquet(clean_path)
     bad.write.mode(mode).parquet(quarantine_path)

@@ -16,6 +16,7 @@ from quarry.functions.timefn import day_number, micros_between, minutes_between
 from quarry.operators.dedup import first_copy
 from quarry.operators.gaps import fill_date_gaps, find_islands
 from quarry.session import work_dir
+from quarry.sources.files import partitioned_writer
 from quarry.sources.tables import read_table
 
 DOUBLE_TAP_MICROS = 60 * 1_000_000
@@ -65,9 +66,9 @@ def attendance_clean_punches(spark: SparkSession, root: str, out_dir: str | None
     c.filter(F.col("reason").isNotNull()) \
         .select("punch_id", "staff_id", "punch_ts", "punch_type", "device_id", "received_at", "reason") \
         .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    c.filter(F.col("reason").isNull() & ~F.col("double_tap")) \
-        .select("punch_id", "staff_id", "punch_ts", "punch_type", "punch_date") \
-        .write.mode("overwrite").partitionBy("punch_date").parquet(f"{out_dir}/punches")
+    kept = c.filter(F.col("reason").isNull() & ~F.col("double_tap")) \
+        .select("punch_id", "staff_id", "punch_ts", "punch_type", "punch_date")
+    partitioned_writer(kept, ["punch_date"]).parquet(f"{out_dir}/punches")
     back = spark.read.schema("punch_id bigint, staff_id bigint, punch_ts timestamp_ntz, "
                              "punch_type string, punch_date date").parquet(f"{out_dir}/punches")
     return back.select("punch_id", "staff_id", "punch_ts", "punch_type", "punch_date")

@@ -22,6 +22,7 @@ from quarry.operators.dedup import first_copy
 from quarry.operators.gaps import find_islands
 from quarry.operators.reshape import pivot_table
 from quarry.session import work_dir
+from quarry.sources.files import partitioned_writer
 from quarry.sources.tables import read_table
 
 CHANGE_ACTIONS = ("INSERT", "UPDATE", "DELETE")
@@ -64,11 +65,9 @@ def write_audit_tables(clean: DataFrame, out_dir: str) -> None:
     Dynamic partition overwrite replaces only the event dates present in this
     input, so rerunning over the same input leaves one copy of each row.
     """
-    clean.select(*INGEST_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("event_date").parquet(f"{out_dir}/audit")
-    clean.filter(~F.col("detail_valid")).select(*INGEST_COLUMNS, "detail") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("event_date").parquet(f"{out_dir}/quarantine")
+    partitioned_writer(clean.select(*INGEST_COLUMNS), ["event_date"]).parquet(f"{out_dir}/audit")
+    partitioned_writer(clean.filter(~F.col("detail_valid")).select(*INGEST_COLUMNS, "detail"), ["event_date"]) \
+        .parquet(f"{out_dir}/quarantine")
 
 
 AUDIT_CLEAN_SCHEMA = ("log_id bigint, event_ts timestamp_ntz, first_received_at timestamp_ntz, actor_id bigint, "

@@ -22,6 +22,7 @@ from quarry.operators.joins import bounded_broadcast
 from quarry.operators.reshape import pivot_table
 from quarry.operators.validate import with_rule_check
 from quarry.session import work_dir
+from quarry.sources.files import partitioned_writer
 from quarry.sources.tables import read_table
 
 CATEGORIES = ["travel", "meals", "lodging", "software", "training", "office", "other"]
@@ -325,8 +326,8 @@ def expense_claims_ingest(spark: SparkSession, root: str, out_dir: str | None =
     claims = _t(spark, root, "expense_claims")
     checked = claim_rules(claims, _t(spark, root, "staff"), _t(spark, root, "exchange_rates")) \
         .withColumn("claim_month", month_start("claim_date"))
-    checked.filter("is_valid").select(*claims.columns, "claim_month").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("claim_month").parquet(f"{out_dir}/claims")
+    partitioned_writer(checked.filter("is_valid").select(*claims.columns, "claim_month"), ["claim_month"]) \
+        .parquet(f"{out_dir}/claims")
     checked.filter(~F.col("is_valid")).select(*claims.columns, "failed_rules") \
         .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     clean = spark.read.schema("claim_id bigint").parquet(f"{out_dir}/claims").select(

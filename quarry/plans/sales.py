@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.timefn import ntz
 from quarry.operators.reshape import unpivot_table
 from quarry.session import work_dir
+from quarry.sources.files import partitioned_writer
 from quarry.sources.schemas import ORDERS
 from pyspark.sql.types import IntegerType, StructField, StructType
 from quarry.sources.tables import read_table
@@ -408,8 +409,8 @@ def write_partitioned(spark: SparkSession, root: str, year: int = 1997,
     """Write orders partitioned by order year, read back only ``year`` (partition pruning)."""
     out_dir = out_dir or work_dir(spark, "orders_by_year")
     orders = _t(spark, root, "orders")
-    orders.withColumn("order_year", F.year("o_orderdate")) \
-        .write.mode("overwrite").partitionBy("order_year").parquet(out_dir)
+    partitioned_writer(orders.withColumn("order_year", F.year("o_orderdate")), ["order_year"],
+                       dynamic=False).parquet(out_dir)
     back = spark.read.schema(StructType(ORDERS.fields + [StructField("order_year", IntegerType())])) \
         .parquet(out_dir)
     return back.filter(F.col("order_year") == year).select(*ORDERS.fieldNames())

@@ -16,6 +16,7 @@ from quarry.functions.text import lower_trim, upper_trim
 from quarry.functions.timefn import as_instant, as_wall_clock, micros_between
 from quarry.operators.dedup import first_copy
 from quarry.plans.audit import AUDIT_CLEAN_SCHEMA, INGEST_COLUMNS, normalise_audit, read_audit_table
+from quarry.sources.files import partitioned_writer
 from quarry.sources.schemas import AUDIT_LOG
 from quarry.streaming.common import landing_stream, overwrite_table, start
 
@@ -93,9 +94,9 @@ def late_events_batch(out: str):
         if not dates:
             return
         fresh = _not_stored(spark, once, f"{out}/events", dates).checkpoint()
-        _not_stored(spark, fresh.filter("is_late"), f"{out}/late", dates) \
-            .write.mode("append").partitionBy("event_date").parquet(f"{out}/late")
-        fresh.write.mode("append").partitionBy("event_date").parquet(f"{out}/events")
+        late = _not_stored(spark, fresh.filter("is_late"), f"{out}/late", dates)
+        partitioned_writer(late, ["event_date"], mode="append").parquet(f"{out}/late")
+        partitioned_writer(fresh, ["event_date"], mode="append").parquet(f"{out}/events")
     return write
 
 
@@ -184,9 +185,9 @@ def ingest_batch(out: str):
             return
         fresh = _not_stored(spark, clean, f"{out}/audit", dates).checkpoint()
         bad = _not_stored(spark, fresh.filter(~F.col("detail_valid")), f"{out}/quarantine", dates)
-        bad.select(*INGEST_COLUMNS, "detail").write.mode("append").partitionBy("event_date") \
+        partitioned_writer(bad.select(*INGEST_COLUMNS, "detail"), ["event_date"], mode="append") \
             .parquet(f"{out}/quarantine")
-        fresh.select(*INGEST_COLUMNS).write.mode("append").partitionBy("event_date").parquet(f"{out}/audit")
+        partitioned_writer(fresh.select(*INGEST_COLUMNS), ["event_date"], mode="append").parquet(f"{out}/audit")
     return write
 
 
