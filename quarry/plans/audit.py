@@ -221,14 +221,19 @@ SELECT actor_id, min(day) AS start_date, max(day) AS end_date, CAST(max(day) - m
 
 
 def audit_change_since_login(spark: SparkSession, root: str) -> DataFrame:
-    """Each data change with the same actor's latest login at or before it."""
+    """Each data change with the same actor's latest login at or before it.
+
+    The as-of scan runs per (actor, day), so a very busy actor is split by
+    day; changes with no login earlier that day take the actor's last login
+    of an earlier day from a per-(actor, day) summary.
+    """
     once = _once(spark, root).withColumn("action", upper_trim("action")) \
         .filter(F.col("actor_id").isNotNull())
     changes = once.filter(F.col("action").isin(*CHANGE_ACTIONS)).select("log_id", "actor_id", "event_ts")
     logins = once.filter(F.col("action") == "LOGIN").select(
         "actor_id", F.col("event_ts").alias("login_ts"), F.col("log_id").alias("login_log_id"))
     matched = asof_join(changes, logins, ["actor_id"], "event_ts", "login_ts",
-                        ["login_log_id", "login_ts"], right_order=["login_log_id"])
+                        ["login_log_id", "login_ts"], right_order=["login_log_id"], bucket=F.to_date)
     return matched.select("log_id", "actor_id", "login_log_id",
                           seconds_between("login_ts", "event_ts").alias("seconds_since_login"))
 

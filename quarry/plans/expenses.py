@@ -19,6 +19,8 @@ from quarry.functions.timefn import day_number, month_start
 from quarry.operators.dedup import keep_latest
 from quarry.operators.hierarchy import ancestors
 from quarry.operators.joins import bounded_broadcast
+from quarry.operators.scan import bucketed_running_sum
+from quarry.operators.ranking import exact_median
 from quarry.operators.reshape import pivot_table
 from quarry.operators.validate import with_rule_check
 from quarry.session import work_dir
@@ -169,15 +171,29 @@ FROM c GROUP BY ROLLUP (status, category)
 
 
 def expense_running_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Running and trailing 30-day dollar totals per staff member, with the previous claim."""
-    conv = _converted(spark, root).withColumn("_usd", F.coalesce("amount_usd", F.lit(0.0)))
-    ordered = Window.partitionBy("staff_id").orderBy("claim_date", "claim_id")
-    by_day = Window.partitionBy("staff_id").orderBy(day_number("claim_date")).rangeBetween(-29, 0)
-    return conv.select(
-        "claim_id", "staff_id",
-        F.sum("_usd").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("running_usd"),
-        F.sum("_usd").over(by_day).alias("trailing_30d_usd"),
-        F.lag("claim_id").over(ordered).alias("prev_claim_id"))
+    """Running and trailing 30-day dollar totals per staff member, with the previous claim.
+
+    Claimants are skewed, so nothing is windowed over all of one person's
+    claims: the running total is a month-bucketed scan, the trailing total and
+    the previous day's last claim come from per-(staff, day) aggregates (at
+    most one row per calendar day), and only same-day neighbours use a window
+    over (staff, day).
+    """
+    conv = _converted(spark, root).withColumn("_usd", F.coalesce("amount_usd", F.lit(0.0))) \
+        .withColumn("_month", (F.year("claim_date") * 12 + F.month("claim_date")).cast("bigint"))
+    running = bucketed_running_sum(conv, ["staff_id"], "_month", ["claim_date", "claim_id"], "_usd",
+                                   out="running_usd")
+    daily = conv.groupBy("staff_id", "claim_date").agg(F.sum("_usd").alias("_day_usd"),
+                                                       F.max("claim_id").alias("_day_last"))
+    per_staff = Window.partitionBy("staff_id").orderBy(day_number("claim_date"))
+    daily = daily.select("staff_id", "claim_date",
+                         F.sum("_day_usd").over(per_staff.rangeBetween(-29, 0)).alias("trailing_30d_usd"),
+                         F.lag("_day_last").over(per_staff).alias("_prev_day_last"))
+    same_day = Window.partitionBy("staff_id", "claim_date").orderBy("claim_id")
+    out = running.withColumn("_prev_same_day", F.lag("claim_id").over(same_day)) \
+        .join(daily, ["staff_id", "claim_date"])
+    return out.select("claim_id", "staff_id", "running_usd", "trailing_30d_usd",
+                      F.coalesce("_prev_same_day", "_prev_day_last").alias("prev_claim_id"))
 
 
 EXPENSE_RUNNING_TOTALS_SQL = f"""WITH {CONVERTED_CTE},
@@ -228,13 +244,18 @@ OUTLIER_MADS = 5.0
 
 
 def expense_outliers(spark: SparkSession, root: str) -> DataFrame:
-    """Claims more than five median absolute deviations from their category median."""
+    """Claims more than five median absolute deviations from their category median.
+
+    Both medians are exact order statistics from a distributed sort: with only
+    seven categories, a per-category percentile would hold a third of the
+    claims' values in one task's memory.
+    """
     conv = _converted(spark, root).filter(F.col("amount_usd").isNotNull()) \
         .withColumn("category", lower_trim("category"))
-    med = conv.groupBy("category").agg(F.percentile("amount_usd", 0.5).alias("_m"))
-    dev = conv.join(F.broadcast(med), "category").withColumn("_d", F.abs(F.col("amount_usd") - F.col("_m")))
-    mad = dev.groupBy("category").agg(F.percentile("_d", 0.5).alias("_mad"))
-    scored = dev.join(F.broadcast(mad), "category").filter(
+    med = exact_median(conv, ["category"], "amount_usd", "_m")
+    dev = conv.join(med, "category").withColumn("_d", F.abs(F.col("amount_usd") - F.col("_m")))
+    mad = exact_median(dev, ["category"], "_d", "_mad")
+    scored = dev.join(mad, "category").filter(
         (F.col("_mad") > 0) & (F.col("_d") > OUTLIER_MADS * F.col("_mad")))
     return scored.select("claim_id", "category", "amount_usd",
                          ((F.col("amount_usd") - F.col("_m")) / F.col("_mad")).alias("robust_z"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.timefn import ntz
+from quarry.operators.ranking import ntile_of, ranks
 from quarry.operators.reshape import unpivot_table
 from quarry.session import work_dir
 from quarry.sources.files import partitioned_writer
@@ -217,16 +218,17 @@ FROM orders GROUP BY o_orderpriority
 
 
 def window_rank(spark: SparkSession, root: str) -> DataFrame:
-    """Customers ranked by balance within their segment (row number, rank, dense rank, quartile)."""
-    c = _t(spark, root, "customer")
-    by_bal = Window.partitionBy("c_mktsegment").orderBy(F.col("c_acctbal").desc_nulls_last())
-    total = Window.partitionBy("c_mktsegment").orderBy(F.col("c_acctbal").desc_nulls_last(),
-                                                       F.col("c_custkey").asc())
-    return c.select("c_custkey", "c_mktsegment",
-                    F.row_number().over(total).alias("row_num"),
-                    F.rank().over(by_bal).alias("rnk"),
-                    F.dense_rank().over(by_bal).alias("dense_rnk"),
-                    F.ntile(4).over(total).alias("quartile"))
+    """Customers ranked by balance within their segment (row number, rank, dense rank, quartile).
+
+    There are only a handful of segments, so a window partitioned by segment
+    would rank each segment in one task.  ``ranks`` sorts globally instead
+    (range partitioning splits every segment across tasks) and derives the
+    same row numbers, competition ranks, dense ranks and quartiles exactly.
+    """
+    c = _t(spark, root, "customer").select("c_custkey", "c_mktsegment", "c_acctbal")
+    r = ranks(c, ["c_mktsegment"], "c_acctbal", descending=True, tiebreak="c_custkey")
+    return r.select("c_custkey", "c_mktsegment", F.col("row_num").cast("int"), F.col("rnk").cast("int"),
+                    F.col("dense_rnk").cast("int"), ntile_of(F.col("row_num"), F.col("_n"), 4).alias("quartile"))
 
 
 WINDOW_RANK_SQL = """
