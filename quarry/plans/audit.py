@@ -33,13 +33,20 @@ AUDIT_ONCE_CTE = f"""once AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number()
      ORDER BY {AUDIT_COPY_ORDER}) AS rn FROM audit_log) WHERE rn = 1)"""
 
 
-def audit_once(audit: DataFrame) -> DataFrame:
-    """One row per log_id: its earliest-received copy."""
+def audit_once(audit: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """One row per log_id: its earliest-received copy, restricted to ``cols``.
+
+    Naming the needed columns keeps the scan pruned: the struct that picks
+    the earliest copy would otherwise pull every column (including the large
+    ``detail`` text) through the shuffle.
+    """
+    if cols is not None:
+        audit = audit.select("log_id", "received_at", *[c for c in cols if c not in ("log_id", "received_at")])
     return first_copy(audit, "log_id", "received_at")
 
 
-def _once(spark: SparkSession, root: str) -> DataFrame:
-    return audit_once(read_table(spark, root, "audit_log"))
+def _once(spark: SparkSession, root: str, cols: list[str] | None = None) -> DataFrame:
+    return audit_once(read_table(spark, root, "audit_log"), cols)
 
 
 # ---------------------------------------------------------------- ingest
@@ -82,7 +89,8 @@ def read_audit_table(spark: SparkSession, path: str) -> DataFrame:
 def audit_log_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the raw trail into a deduplicated table partitioned by event date."""
     out_dir = out_dir or work_dir(spark, "audit_ingest")
-    write_audit_tables(normalise_audit(_once(spark, root)), out_dir)
+    cols = ["event_ts", "actor_id", "action", "table_name", "client_host", "duration_ms", "detail"]
+    write_audit_tables(normalise_audit(_once(spark, root, cols)), out_dir)
     return read_audit_table(spark, f"{out_dir}/audit")
 
 
@@ -100,7 +108,7 @@ FROM v
 
 def audit_detail_fields(spark: SparkSession, root: str) -> DataFrame:
     """Fields and sorted keys of each valid JSON detail (parsed once as a VARIANT)."""
-    once = _once(spark, root)
+    once = _once(spark, root, ["detail"])
     obj = json_object("detail")
     notes = string_field(obj, "note")
     return once.filter(obj.isNotNull()).select(
@@ -126,7 +134,7 @@ FROM ok
 
 def audit_table_action_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Events per table, one count column per action, plus the table total."""
-    once = _once(spark, root).filter(F.col("table_name").isNotNull()) \
+    once = _once(spark, root, ["table_name", "action"]).filter(F.col("table_name").isNotNull()) \
         .select(lower_trim("table_name").alias("table_name"), upper_trim("action").alias("action"))
     return pivot_table(once, ["table_name"], "action", PIVOT_ACTIONS,
                        names=[f"{a.lower()}_count" for a in PIVOT_ACTIONS], agg="count",
@@ -151,7 +159,7 @@ def audit_daily_distinct_approx(spark: SparkSession, root: str) -> DataFrame:
     standard deviations; the sketches merge map-side, so a busy day costs one
     fixed-size register array per task.
     """
-    once = _once(spark, root)
+    once = _once(spark, root, ["event_ts", "actor_id", "client_host"])
     return once.groupBy(F.to_date("event_ts").alias("event_date")).agg(
         F.count(F.lit(1)).alias("event_count"),
         F.approx_count_distinct("actor_id", DISTINCT_RSD).alias("actors_est"),
@@ -168,7 +176,7 @@ QUANTILE_ACCURACY = 10_000
 
 def audit_duration_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p50/p95/p99 of durations per action (rank error about n / 10000)."""
-    once = _once(spark, root).filter(F.col("duration_ms").isNotNull())
+    once = _once(spark, root, ["action", "duration_ms"]).filter(F.col("duration_ms").isNotNull())
     q = F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
     return once.groupBy(upper_trim("action").alias("action")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("_q")) \
@@ -188,7 +196,8 @@ def audit_actor_top_tables(spark: SparkSession, root: str) -> DataFrame:
     insert a per-partition group limit before the shuffle, so even a very busy
     actor ships at most three rows per task.
     """
-    once = _once(spark, root).filter(F.col("actor_id").isNotNull() & F.col("table_name").isNotNull())
+    once = _once(spark, root, ["actor_id", "table_name"]) \
+        .filter(F.col("actor_id").isNotNull() & F.col("table_name").isNotNull())
     counts = once.groupBy("actor_id", lower_trim("table_name").alias("table_name")) \
         .agg(F.count(F.lit(1)).alias("event_count"))
     w = Window.partitionBy("actor_id").orderBy(F.col("event_count").desc(), F.col("table_name").asc())
@@ -206,7 +215,7 @@ SELECT actor_id, rank, table_name, event_count FROM r WHERE rank <= 3
 
 def audit_actor_active_islands(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive active days per actor, from a per-day aggregate."""
-    once = _once(spark, root).filter(F.col("actor_id").isNotNull())
+    once = _once(spark, root, ["actor_id", "event_ts"]).filter(F.col("actor_id").isNotNull())
     daily = once.groupBy("actor_id", F.to_date("event_ts").alias("day")).agg(F.count(F.lit(1)).alias("_n"))
     return find_islands(daily, ["actor_id"], "day", [F.sum("_n").alias("event_count")]) \
         .select("actor_id", "start_date", "end_date", "days", "event_count")
@@ -227,7 +236,7 @@ def audit_change_since_login(spark: SparkSession, root: str) -> DataFrame:
     day; changes with no login earlier that day take the actor's last login
     of an earlier day from a per-(actor, day) summary.
     """
-    once = _once(spark, root).withColumn("action", upper_trim("action")) \
+    once = _once(spark, root, ["actor_id", "event_ts", "action"]).withColumn("action", upper_trim("action")) \
         .filter(F.col("actor_id").isNotNull())
     changes = once.filter(F.col("action").isin(*CHANGE_ACTIONS)).select("log_id", "actor_id", "event_ts")
     logins = once.filter(F.col("action") == "LOGIN").select(
@@ -255,7 +264,7 @@ def audit_dept_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
     Events are first counted per (actor, month), so the staff lookup joins one
     row per active actor and month instead of one per event.
     """
-    once = _once(spark, root)
+    once = _once(spark, root, ["event_ts", "actor_id"])
     per_actor = once.groupBy("actor_id", month_start("event_ts").alias("month")) \
         .agg(F.count(F.lit(1)).alias("_events"))
     staff = read_table(spark, root, "staff").select(F.col("staff_id").alias("_sid"), "dept_id")

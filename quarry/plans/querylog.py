@@ -122,7 +122,7 @@ def query_audit_interval_join(spark: SparkSession, root: str) -> DataFrame:
                         F.lit(0).alias("kind"), F.lit(0).alias("w")) \
         .unionByName(ends.select("query_id", F.col("staff_id").alias("actor_id"), F.col("ended_at").alias("t"),
                                  F.lit(2).alias("kind"), F.lit(0).alias("w")))
-    ev = audit_once(read_table(spark, root, "audit_log")).filter(F.col("actor_id").isNotNull()) \
+    ev = audit_once(read_table(spark, root, "audit_log"), ["actor_id", "event_ts"]).filter(F.col("actor_id").isNotNull()) \
         .select(F.lit(None).cast("bigint").alias("query_id"), "actor_id", F.col("event_ts").alias("t"),
                 F.lit(1).alias("kind"), F.lit(1).alias("w"))
     merged = marks.unionByName(ev).withColumn("_b", time_bucket("t"))
