@@ -378,10 +378,22 @@ UNION ALL SELECT l_orderkey, l_linenumber, 'l_tax', l_tax FROM lineitem
 
 # ---------------------------------------------------------------- files
 
+def same_multiset(a: DataFrame, b: DataFrame) -> bool:
+    """True when ``a`` and ``b`` hold the same rows with the same multiplicities.
+
+    Rows are tagged +1 and -1 and summed per distinct row (nulls group
+    together): one aggregation, combined map-side, instead of two
+    ``exceptAll`` passes.
+    """
+    cols = a.columns
+    tagged = a.select(*cols, F.lit(1).alias("_w")).unionByName(b.select(*cols, F.lit(-1).alias("_w")))
+    return tagged.groupBy(*cols).agg(F.sum("_w").alias("_d")).filter(F.col("_d") != 0).isEmpty()
+
+
 def roundtrip_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write orders as CSV, JSON and ORC, read each back with the declared schema, compare.
 
-    Equality is a multiset comparison done by Spark (``exceptAll`` both ways),
+    Equality is an exact multiset comparison done by Spark (``same_multiset``),
     so nothing is collected; timestamps use a microsecond pattern in the text
     formats so no precision is lost.
     """
@@ -401,8 +413,7 @@ def roundtrip_files(spark: SparkSession, root: str, out_dir: str | None = None)
             r = r.option("timestampNTZFormat", ts_fmt)
         w.save(path)
         back = r.load(path)
-        same = back.exceptAll(orders).isEmpty() and orders.exceptAll(back).isEmpty()
-        results.append((fmt, back.count(), same))
+        results.append((fmt, back.count(), same_multiset(orders, back)))
     return spark.createDataFrame(results, "format string, row_count bigint, same_rows boolean")
 
 

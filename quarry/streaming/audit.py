@@ -81,22 +81,22 @@ def start_sessions(spark: SparkSession, source: str, out: str, checkpoint: str,
 def late_events_batch(out: str):
     """foreachBatch writer: each log_id once (its earliest copy), flagged late or on time.
 
-    All events go to ``{out}/events`` by event date; the late ones also go to
-    the side table ``{out}/late``.  Rows already stored for the batch's event
-    dates are skipped, so a replayed batch adds nothing.
+    All events go to ``{out}/events`` by event month; the late ones also go
+    to the side table ``{out}/late``.  Rows already stored for the batch's
+    event months are skipped, so a replayed batch adds nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        once = first_copy(batch, "log_id", "received_at").select(
-            "log_id", "event_ts", "received_at", F.to_date("event_ts").alias("event_date"),
+        once = first_copy(batch.select("log_id", "received_at", "event_ts"), "log_id", "received_at").select(
+            "log_id", "event_ts", "received_at", F.trunc(F.to_date("event_ts"), "month").alias("event_month"),
             (micros_between("event_ts", "received_at") > ALLOWED_DELAY_MICROS).alias("is_late"))
-        dates = [r[0] for r in once.select("event_date").distinct().collect()]
-        if not dates:
+        months = [r[0] for r in once.select("event_month").distinct().collect()]
+        if not months:
             return
-        fresh = _not_stored(spark, once, f"{out}/events", dates).checkpoint()
-        late = _not_stored(spark, fresh.filter("is_late"), f"{out}/late", dates)
-        partitioned_writer(late, ["event_date"], mode="append").parquet(f"{out}/late")
-        partitioned_writer(fresh, ["event_date"], mode="append").parquet(f"{out}/events")
+        fresh = _not_stored(spark, once, f"{out}/events", months, "event_month").checkpoint()
+        late = _not_stored(spark, fresh.filter("is_late"), f"{out}/late", months, "event_month")
+        partitioned_writer(late, ["event_month"], mode="append").parquet(f"{out}/late")
+        partitioned_writer(fresh, ["event_month"], mode="append").parquet(f"{out}/events")
     return write
 
 
@@ -128,7 +128,7 @@ def start_late_drop(spark: SparkSession, source: str, out: str, checkpoint: str,
     return [q_events, q_hourly]
 
 
-EVENTS_SCHEMA = "log_id bigint, event_ts timestamp_ntz, received_at timestamp_ntz, is_late boolean, event_date date"
+EVENTS_SCHEMA = "log_id bigint, event_ts timestamp_ntz, received_at timestamp_ntz, is_late boolean, event_month date"
 
 
 def late_drop_result(spark: SparkSession, out: str) -> DataFrame:
@@ -150,20 +150,21 @@ def late_drop_result(spark: SparkSession, out: str) -> DataFrame:
         F.coalesce("late_count", F.lit(0)).alias("late_count"))
 
 
-def _stored_ids(spark: SparkSession, path: str, dates: list) -> DataFrame | None:
-    """log_ids already stored at ``path`` for the given event dates (partition-pruned), or None."""
+def _stored_ids(spark: SparkSession, path: str, values: list, part: str = "event_date") -> DataFrame | None:
+    """log_ids already stored at ``path`` in the given partitions (partition-pruned), or None."""
     try:
-        stored = spark.read.schema("log_id bigint, event_date date").parquet(path)
-        stored.schema  # resolves the path
+        stored = spark.read.schema(f"log_id bigint, {part} date").parquet(path)
+        stored.schema
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
             return None
         raise
-    return stored.filter(F.col("event_date").isin(dates)).select("log_id")
+    return stored.filter(F.col(part).isin(values)).select("log_id")
 
 
-def _not_stored(spark: SparkSession, rows: DataFrame, path: str, dates: list) -> DataFrame:
-    ids = _stored_ids(spark, path, dates)
+def _not_stored(spark: SparkSession, rows: DataFrame, path: str, values: list,
+                part: str = "event_date") -> DataFrame:
+    ids = _stored_ids(spark, path, values, part)
     return rows if ids is None else rows.join(ids, "log_id", "left_anti")
 
 

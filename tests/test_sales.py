@@ -54,3 +54,10 @@ def test_roundtrip_files(spark, odd):
 def test_scan_pushes_filters(spark, sf01):
     plan = sales.scan_parquet(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "l_shipdate" in plan
+
+
+def test_same_multiset_counts_repeats_and_nulls(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k bigint, v string")
+    b = spark.createDataFrame([(1, None), (2, "x"), (1, None)], "k bigint, v string")
+    c = spark.createDataFrame([(1, None), (2, "x"), (2, "x")], "k bigint, v string")
+    assert sales.same_multiset(a, b) and not sales.same_multiset(a, c)
