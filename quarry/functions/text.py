@@ -72,6 +72,16 @@ def _nfc_collapse(s: pd.Series) -> pd.Series:
     return s.map(one)
 
 
+@F.pandas_udf(StringType())
+def _nfc(s: pd.Series) -> pd.Series:
+    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
+
+
+def nfc(c: Column | str) -> Column:
+    """Unicode NFC form of the whole text."""
+    return _nfc(col_(c))
+
+
 def nfc_collapse(c: Column | str) -> Column:
     """NFC form, runs of white space collapsed to one space, surrounding spaces removed."""
     return _nfc_collapse(col_(c))

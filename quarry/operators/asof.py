@@ -42,12 +42,15 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_ts: str
     """Left rows with ``right_cols`` of the latest right row whose time is <= the left time.
 
     At equal times right rows come first (they count as "at or before"); among
-    right rows with equal time the greatest ``right_order`` wins.  Left rows
-    without a match get nulls.  ``bucket`` maps a time to a coarser ordered
+    right rows with equal time the greatest ``right_order`` wins.  Keys match
+    by equality, so a null key or time matches nothing; left rows without a
+    match get nulls.  ``bucket`` maps a time to a coarser ordered
     bucket (it must not decrease as time grows).  Output: all left columns
     plus ``right_cols``.
     """
     lcols = left.columns
+    for k in [*by, right_ts]:
+        right = right.filter(F.col(k).isNotNull())
     if bucket is None:
         out = _scan(left, right, by, left_ts, right_ts, right_cols, right_order)
         return out.select(*lcols, *[F.col(f"_match.{c}").alias(c) for c in right_cols])

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.timefn import ntz
-from quarry.operators.ranking import ntile_of, ranks
+from quarry.operators.ranking import ntile_of, positions, ranks
+from quarry.operators.scan import bucketed_running_sum
 from quarry.operators.reshape import unpivot_table
 from quarry.session import work_dir
 from quarry.sources.files import partitioned_writer
@@ -434,3 +435,129 @@ def write_partitioned_sql(year: int = 1997) -> str:
 
 
 WRITE_PARTITIONED_SQL = write_partitioned_sql()
+
+
+# ---------------------------------------------------------------- more aggregation and window patterns
+
+def agg_group_having(spark: SparkSession, root: str, min_lines: int = 100) -> DataFrame:
+    """Count, sum, average, min and max per return flag, keeping flags with enough lines."""
+    li = _t(spark, root, "lineitem")
+    return li.groupBy("l_returnflag").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("l_quantity").alias("sum_qty"),
+        F.avg("l_extendedprice").alias("avg_price"), F.min("l_discount").alias("min_discount"),
+        F.max("l_discount").alias("max_discount")).filter(F.col("line_count") > min_lines)
+
+
+AGG_GROUP_HAVING_SQL = """
+SELECT l_returnflag, count(*) AS line_count, sum(l_quantity) AS sum_qty, avg(l_extendedprice) AS avg_price,
+       min(l_discount) AS min_discount, max(l_discount) AS max_discount
+FROM lineitem GROUP BY l_returnflag HAVING count(*) > 100
+"""
+
+
+def agg_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Order revenue by status and priority with every subtotal (CUBE) and its grouping id."""
+    o = _t(spark, root, "orders").withColumn("_price", F.round("o_totalprice", 2).cast("decimal(18,2)"))
+    return o.cube("o_orderstatus", "o_orderpriority").agg(
+        F.grouping_id().cast("int").alias("grouping_id"), F.count(F.lit(1)).alias("order_count"),
+        F.sum("_price").cast("decimal(38,2)").alias("revenue"))
+
+
+AGG_SUBTOTALS_SQL = """
+SELECT o_orderstatus, o_orderpriority, CAST(grouping(o_orderstatus, o_orderpriority) AS INTEGER) AS grouping_id,
+       count(*) AS order_count, CAST(sum(CAST(round(o_totalprice, 2) AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS revenue
+FROM orders GROUP BY CUBE (o_orderstatus, o_orderpriority)
+"""
+
+
+def top_k_per_group(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The ``k`` largest orders of each customer (a per-partition group limit runs before the shuffle)."""
+    o = _t(spark, root, "orders").filter(F.col("o_custkey").isNotNull())
+    w = Window.partitionBy("o_custkey").orderBy(F.col("o_totalprice").desc_nulls_last(), F.col("o_orderkey"))
+    return o.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k) \
+        .select("o_custkey", "rank", "o_orderkey", "o_totalprice")
+
+
+TOP_K_PER_GROUP_SQL = """
+SELECT o_custkey, rank, o_orderkey, o_totalprice FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY o_custkey ORDER BY o_totalprice DESC NULLS LAST, o_orderkey) AS INTEGER) AS rank
+  FROM orders WHERE o_custkey IS NOT NULL) WHERE rank <= 3
+"""
+
+
+def window_offset(spark: SparkSession, root: str) -> DataFrame:
+    """Previous and next order of each customer, in (order date, order key) order.
+
+    Positions within each customer come from the distributed ranking, and the
+    neighbours are equi-joins on (customer, position -/+ 1), so a customer
+    with a huge order history is not scanned by a single task.
+    """
+    o = _t(spark, root, "orders").filter(F.col("o_custkey").isNotNull()) \
+        .select("o_orderkey", "o_custkey", "o_orderdate")
+    pos = positions(o, ["o_custkey"], [F.col("o_orderdate").asc_nulls_first(), F.col("o_orderkey").asc()]) \
+        .select("o_orderkey", "o_custkey", "o_orderdate", "_pos")
+    prev = pos.select("o_custkey", (F.col("_pos") + 1).alias("_pos"), F.col("o_orderkey").alias("prev_orderkey"),
+                      F.col("o_orderdate").alias("_prev_date"))
+    nxt = pos.select("o_custkey", (F.col("_pos") - 1).alias("_pos"), F.col("o_orderkey").alias("next_orderkey"))
+    out = pos.join(prev, ["o_custkey", "_pos"], "left").join(nxt, ["o_custkey", "_pos"], "left")
+    return out.select("o_orderkey", "o_custkey", "prev_orderkey", "next_orderkey",
+                      F.datediff(F.to_date("o_orderdate"), F.to_date("_prev_date")).alias("days_since_prev"))
+
+
+WINDOW_OFFSET_SQL = """
+SELECT o_orderkey, o_custkey,
+  lag(o_orderkey) OVER w AS prev_orderkey, lead(o_orderkey) OVER w AS next_orderkey,
+  CAST(CAST(o_orderdate AS DATE) - CAST(lag(o_orderdate) OVER w AS DATE) AS INTEGER) AS days_since_prev
+FROM orders WHERE o_custkey IS NOT NULL
+WINDOW w AS (PARTITION BY o_custkey ORDER BY o_orderdate NULLS FIRST, o_orderkey)
+"""
+
+
+def window_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Running total and trailing 30-day total of each customer's order prices.
+
+    The running total is a month-bucketed scan; the trailing total is a range
+    frame over per-(customer, day) sums, which hold at most one row per day.
+    """
+    o = _t(spark, root, "orders").filter(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull()) \
+        .select("o_orderkey", "o_custkey", F.to_date("o_orderdate").alias("_day"),
+                F.coalesce("o_totalprice", F.lit(0.0)).alias("_p"))
+    o = o.withColumn("_month", (F.year("_day") * 12 + F.month("_day")).cast("bigint"))
+    running = bucketed_running_sum(o, ["o_custkey"], "_month", ["_day", "o_orderkey"], "_p", out="running_total")
+    daily = o.groupBy("o_custkey", "_day").agg(F.sum("_p").alias("_dp"))
+    w = Window.partitionBy("o_custkey").orderBy(F.unix_date("_day")).rangeBetween(-29, 0)
+    daily = daily.select("o_custkey", "_day", F.sum("_dp").over(w).alias("trailing_30d"))
+    return running.join(daily, ["o_custkey", "_day"]).select("o_orderkey", "o_custkey", "running_total",
+                                                            "trailing_30d")
+
+
+WINDOW_FRAMES_SQL = """
+WITH o AS (SELECT o_orderkey, o_custkey, CAST(o_orderdate AS DATE) AS d, coalesce(o_totalprice, 0.0) AS p
+           FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL)
+SELECT o_orderkey, o_custkey,
+  sum(p) OVER (PARTITION BY o_custkey ORDER BY d, o_orderkey ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total,
+  sum(p) OVER (PARTITION BY o_custkey ORDER BY d RANGE BETWEEN INTERVAL 29 DAY PRECEDING AND CURRENT ROW) AS trailing_30d
+FROM o
+"""
+
+
+def fn_string(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned and reformatted customer names and segments with built-in string functions."""
+    c = _t(spark, root, "customer")
+    name = F.trim("c_name")
+    return c.select("c_custkey", F.upper(name).alias("name_upper"),
+                    F.substring(name, 1, 8).alias("name_prefix"),
+                    F.lpad(F.regexp_extract(name, r"([0-9]+)$", 1), 12, "0").alias("number_padded"),
+                    F.regexp_replace(name, r"[^A-Za-z0-9]+", "_").alias("name_slug"),
+                    F.concat_ws("/", F.lower("c_mktsegment"), F.col("c_nationkey").cast("string")).alias("segment_path"),
+                    F.length(name).alias("name_length"))
+
+
+FN_STRING_SQL = """
+SELECT c_custkey, upper(trim(c_name)) AS name_upper, substring(trim(c_name), 1, 8) AS name_prefix,
+       lpad(regexp_extract(trim(c_name), '([0-9]+)$', 1), 12, '0') AS number_padded,
+       regexp_replace(trim(c_name), '[^A-Za-z0-9]+', '_', 'g') AS name_slug,
+       concat_ws('/', lower(c_mktsegment), CAST(c_nationkey AS VARCHAR)) AS segment_path,
+       CAST(length(trim(c_name)) AS INTEGER) AS name_length
+FROM customer
+"""

@@ -27,3 +27,45 @@ def test_trimmed_mean_small(spark):
     df = spark.createDataFrame([(1, float(v)) for v in range(1, 11)] + [(1, None), (2, 5.0)], "user_id bigint, value double")
     got = {r.user_id: (r.n, r.trimmed_mean) for r in content.trimmed_mean_df(df, "user_id", "value").collect()}
     assert got == {1: (10, 5.5), 2: (1, 5.0)}
+
+
+MORE = [(content.agg_statistics, content.AGG_STATISTICS_SQL), (content.fn_map_json, content.FN_MAP_JSON_SQL),
+        (content.join_interval, content.JOIN_INTERVAL_SQL), (content.join_asof, content.JOIN_ASOF_SQL)]
+
+
+@pytest.mark.parametrize("fn,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_event_patterns_match_reference_sql(spark, request, fn, sql, scale):
+    root = request.getfixturevalue("sf01" if scale == "sf0.01" else "odd")
+    con = request.getfixturevalue("duck_sf01" if scale == "sf0.01" else "duck_odd")
+    assert_same(fn(spark, root), con, sql, rel=1e-7)
+
+
+def test_agg_approx_within_bounds(spark, sf01):
+    import math
+    rows = spark.read.parquet(f"{sf01}/events.parquet").collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault(r.event_type, []).append(r)
+    for g in content.agg_approx(spark, sf01).collect():
+        evs = groups[g.event_type]
+        users = len({r.user_id for r in evs if r.user_id is not None})
+        assert g.events == len(evs) and abs(g.users_est - users) <= max(2, 0.05 * users)
+        vals = sorted(r.value for r in evs if r.value is not None)
+        for q, v in ((0.5, g.p50_value), (0.9, g.p90_value)):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - math.ceil(q * len(vals))) for k in range(ranks[0], ranks[-1] + 1)) <= 0.01 * len(vals)
+
+
+def test_udf_scalar_matches_python(spark, odd):
+    import hashlib
+    import unicodedata
+    got = {r.doc_id: r for r in content.udf_scalar(spark, odd).collect()}
+    for r in spark.read.parquet(f"{odd}/documents.parquet").collect():
+        g = got[r.doc_id]
+        if r.text is None:
+            assert g.n_chars_nfc is None
+            continue
+        n = unicodedata.normalize("NFC", r.text)
+        assert g.n_chars_nfc == len(n) and g.changed == (n != r.text)
+        assert g.nfc_sha256 == hashlib.sha256(n.encode()).hexdigest()

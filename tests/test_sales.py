@@ -61,3 +61,21 @@ def test_same_multiset_counts_repeats_and_nulls(spark):
     b = spark.createDataFrame([(1, None), (2, "x"), (1, None)], "k bigint, v string")
     c = spark.createDataFrame([(1, None), (2, "x"), (2, "x")], "k bigint, v string")
     assert sales.same_multiset(a, b) and not sales.same_multiset(a, c)
+
+
+MORE = [
+    (sales.agg_group_having, sales.AGG_GROUP_HAVING_SQL, None),
+    (sales.agg_subtotals, sales.AGG_SUBTOTALS_SQL, None),
+    (sales.top_k_per_group, sales.TOP_K_PER_GROUP_SQL, None),
+    (sales.window_offset, sales.WINDOW_OFFSET_SQL, ["o_orderkey"]),
+    (sales.window_frames, sales.WINDOW_FRAMES_SQL, ["o_orderkey"]),
+    (sales.fn_string, sales.FN_STRING_SQL, None),
+]
+
+
+@pytest.mark.parametrize("fn,sql,key", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_more_patterns_match_reference_sql(spark, request, fn, sql, key, scale):
+    root = request.getfixturevalue("sf01" if scale == "sf0.01" else "odd")
+    con = request.getfixturevalue("duck_sf01" if scale == "sf0.01" else "duck_odd")
+    assert_same(fn(spark, root), con, sql, rel=1e-7, key_cols=key)
