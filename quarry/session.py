@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints cut lineage in iterative jobs; let Spark remove each one once
+    # nothing references it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
