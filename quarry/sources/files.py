@@ -22,3 +22,20 @@ def partitioned_writer(df: DataFrame, cols: Sequence[str], mode: str = "overwrit
     if dynamic and mode == "overwrite":
         w = w.option("partitionOverwriteMode", "dynamic")
     return w.partitionBy(*cols)
+
+
+def existing_partitions(spark, base: str, col: str, values) -> list[str]:
+    """Paths ``<base>/<col>=<value>`` that exist, checked with the table's file system.
+
+    Reading these paths directly (with ``basePath``) touches only the named
+    partitions; a filter on the whole table would first list every partition.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    paths = [f"{base.rstrip('/')}/{col}={v}" for v in values]
+    out = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        if hp.getFileSystem(conf).exists(hp):
+            out.append(p)
+    return out

@@ -16,7 +16,7 @@ from quarry.functions.text import lower_trim, upper_trim
 from quarry.functions.timefn import as_instant, as_wall_clock, micros_between
 from quarry.operators.dedup import first_copy
 from quarry.plans.audit import AUDIT_CLEAN_SCHEMA, INGEST_COLUMNS, normalise_audit, read_audit_table
-from quarry.sources.files import partitioned_writer
+from quarry.sources.files import existing_partitions, partitioned_writer
 from quarry.sources.schemas import AUDIT_LOG
 from quarry.streaming.common import landing_stream, overwrite_table, start
 
@@ -151,15 +151,16 @@ def late_drop_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _stored_ids(spark: SparkSession, path: str, values: list, part: str = "event_date") -> DataFrame | None:
-    """log_ids already stored at ``path`` in the given partitions (partition-pruned), or None."""
-    try:
-        stored = spark.read.schema(f"log_id bigint, {part} date").parquet(path)
-        stored.schema
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-    return stored.filter(F.col(part).isin(values)).select("log_id")
+    """log_ids already stored at ``path`` in the given partitions, or None when there are none.
+
+    Only the batch's own partition folders are read, so the cost does not grow
+    with the number of partitions the table has accumulated.
+    """
+    paths = existing_partitions(spark, path, part, values)
+    if not paths:
+        return None
+    return spark.read.schema(f"log_id bigint, {part} date").option("basePath", path).parquet(*paths) \
+        .select("log_id")
 
 
 def _not_stored(spark: SparkSession, rows: DataFrame, path: str, values: list,
