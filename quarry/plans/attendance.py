@@ -106,6 +106,7 @@ def daily_hours_df(kept: DataFrame) -> DataFrame:
 
 
 def attendance_daily_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Worked minutes, first IN and last OUT per staff member and work date."""
     return daily_hours_df(_kept(spark, root))
 
 
@@ -133,6 +134,7 @@ def late_arrivals_df(hours: DataFrame) -> DataFrame:
 
 
 def attendance_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Worked and late-arrival days per staff member and month."""
     return late_arrivals_df(daily_hours_df(_kept(spark, root)))
 
 
@@ -179,6 +181,7 @@ def rolling_presence_df(filled: DataFrame) -> DataFrame:
 
 
 def attendance_rolling_presence(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 7-day presence and 30-day punch totals per staff member and day."""
     return rolling_presence_df(daily_gap_fill_df(_kept(spark, root)))
 
 
@@ -199,6 +202,7 @@ def work_streaks_df(kept: DataFrame) -> DataFrame:
 
 
 def attendance_work_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive days with an IN punch per staff member."""
     return work_streaks_df(_kept(spark, root))
 
 

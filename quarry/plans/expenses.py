@@ -60,6 +60,7 @@ def daily_rates(rates: DataFrame) -> DataFrame:
 
 
 def fx_rate_daily_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rate per currency with corrections applied and missing days carried forward."""
     return daily_rates(_t(spark, root, "exchange_rates"))
 
 
@@ -104,6 +105,7 @@ def _converted(spark, root):
 
 
 def expense_fx_convert(spark: SparkSession, root: str) -> DataFrame:
+    """Every claim in US dollars at the latest valid rate on or before its claim date."""
     return _converted(spark, root).select("claim_id", "currency", "rate_date", "amount_usd")
 
 

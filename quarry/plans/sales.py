@@ -52,6 +52,7 @@ def revenue_by_region_year_df(orders: DataFrame, customer: DataFrame, nation: Da
 
 
 def revenue_by_region_year(spark: SparkSession, root: str) -> DataFrame:
+    """Count and exact revenue of finished orders per customer region and order year."""
     return revenue_by_region_year_df(_t(spark, root, "orders"), _t(spark, root, "customer"),
                                      _t(spark, root, "nation"), _t(spark, root, "region"))
 
@@ -192,6 +193,7 @@ def join_range_df(orders: DataFrame, bands: DataFrame) -> DataFrame:
 
 
 def join_range(spark: SparkSession, root: str) -> DataFrame:
+    """Each order with its price band from the fixed band table (small, medium, large)."""
     bands = spark.createDataFrame(PRICE_BANDS, "band string, lo double, hi double")
     return join_range_df(_t(spark, root, "orders"), bands)
 
@@ -207,6 +209,7 @@ LEFT JOIN bands ON o_totalprice >= lo AND (hi IS NULL OR o_totalprice < hi)
 # ---------------------------------------------------------------- aggregation, window, sort, set
 
 def agg_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and distinct customers per order priority (null priority is its own group)."""
     o = _t(spark, root, "orders")
     return o.groupBy("o_orderpriority").agg(F.count(F.lit(1)).alias("orders"),
                                             F.count_distinct("o_custkey").alias("customers"))
@@ -260,6 +263,7 @@ def sort_page_df(orders: DataFrame, page: int = SORT_PAGE, page_size: int = SORT
 
 
 def sort_page(spark: SparkSession, root: str) -> DataFrame:
+    """Page 3 (50 rows) of orders by date descending, then order key."""
     return sort_page_df(_t(spark, root, "orders"))
 
 
@@ -302,6 +306,7 @@ FROM (SELECT o_custkey, count(*) FILTER (WHERE year(o_orderdate) = 1996) AS n_19
 # ---------------------------------------------------------------- functions
 
 def fn_date(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar attributes and offsets of each order date."""
     o = _t(spark, root, "orders")
     d = F.to_date("o_orderdate")
     return o.select("o_orderkey", d.alias("order_date"), F.trunc(d, "month").alias("month_start"),
@@ -324,6 +329,7 @@ FROM orders
 
 
 def fn_math(spark: SparkSession, root: str) -> DataFrame:
+    """Rounded values and null-safe ratios of line item amounts."""
     li = _t(spark, root, "lineitem")
     return li.select("l_orderkey", "l_linenumber",
                      F.round("l_extendedprice", 0).alias("price_rounded"),
@@ -364,6 +370,7 @@ FROM embeddings
 
 
 def unpivot_lineitem(spark: SparkSession, root: str) -> DataFrame:
+    """The four numeric measures of each line item as rows (nulls kept)."""
     li = _t(spark, root, "lineitem")
     return unpivot_table(li, ["l_orderkey", "l_linenumber"],
                          ["l_quantity", "l_extendedprice", "l_discount", "l_tax"])
