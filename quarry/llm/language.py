@@ -18,15 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.llm.text import blocks, utf8
+from quarry.llm.text import FOLD, blocks, utf8
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 GRAMS = (3, 4)
 LETTER = np.zeros(256, dtype=bool)
 LETTER[[*range(65, 91), *range(97, 123)]] = True
-FOLD = np.arange(256, dtype=np.uint8)
-FOLD[65:91] += 32
 
 
 @dataclass(frozen=True)

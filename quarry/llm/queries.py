@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import language, mixing, personal_data
+from quarry.llm import chat, host_rules, language, mixing, personal_data, pieces, shingle_join, vector_dedup
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,3 +52,31 @@ def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, beside its source's target."""
     sizes = documents(spark, sf_dir).select("doc_id", "source", mixing.word_count("text").alias("size"))
     return mixing.mix_sources(sizes).select("doc_id", "size", "source_size", "target", mixing.words_taken().alias("taken"), "source")
+
+
+def document_pieces(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, checked by decoding them; ``folder`` defaults to TOKENIZER_DIR."""
+    tokenizer = pieces.load_tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.encode_pieces(documents(spark, sf_dir).select("doc_id", "text"), tokenizer).drop("text")
+
+
+def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to at least 90 percent."""
+    return shingle_join.near_duplicates(documents(spark, sf_dir), width=3, percent=90)
+
+
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9; the first of each group is kept."""
+    found = vector_dedup.near_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", "embedding"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text counts of every document and whether the rules for documents and hosts keep it."""
+    judged = host_rules.judge_documents(documents(spark, sf_dir).select("doc_id", "source", "text"))
+    return judged.select("doc_id", *host_rules.COUNTS, "base_failed", "kept", "host_rate")
+
+
+def conversation_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every conversation as a training text for each of its participants."""
+    return chat.rotate_perspectives(spark.read.parquet(f"{sf_dir}/conversations.parquet"))
