@@ -1,4 +1,8 @@
-"""Group numpy records by a 64-bit key across the cluster, packed so that one row carries many records."""
+"""Move numpy records between tasks by a key, packed so that one row carries many records.
+
+Records go to buckets by their 64-bit ``key``.  Answers travel back to the texts they are
+about by ``row``, a digest of a document's id and text, which also names its bucket.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +11,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from quarry.llm.text import blocks, ragged
 
 PACKED = "bucket int, packed binary"
 PACKED_ARROW = pa.schema([("bucket", pa.int32()), ("packed", pa.binary())])
 FLUSH_BYTES = 24 << 20
+ANSWER = np.dtype([("row", "<u8"), ("at", "<i4")])
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -30,8 +39,10 @@ def pack(records: Iterator[np.ndarray], buckets: int, key: str = "key") -> Itera
         all_, bucket = all_[order], bucket[order]
         cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
         ends = np.append(cuts[1:], len(all_))
-        return pa.RecordBatch.from_arrays([pa.array(bucket[cuts]), pa.array([all_[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary())],
-                                          schema=PACKED_ARROW)
+        columns = [np.ascontiguousarray(all_[f]) for f in all_.dtype.names]
+        # Field by field, because neighbouring values of one field compress well.
+        rows = [b"".join(c[a:b].tobytes() for c in columns) for a, b in zip(cuts.tolist(), ends.tolist(), strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array(bucket[cuts]), pa.array(rows, pa.binary())], schema=PACKED_ARROW)
 
     for r in records:
         if len(r):
@@ -42,9 +53,51 @@ def pack(records: Iterator[np.ndarray], buckets: int, key: str = "key") -> Itera
         yield flush()
 
 
-def by_bucket(packed: DataFrame, kind: np.dtype, work: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
+def unpack(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    pieces = [np.frombuffer(x.as_buffer(), np.uint8) for x in column]
+    out = np.empty(sum(len(p) for p in pieces) // kind.itemsize, dtype=kind)
+    at = 0
+    for p in pieces:
+        n, offset = len(p) // kind.itemsize, 0
+        for f in kind.names:
+            size = kind[f].itemsize * n
+            out[f][at:at + n] = p[offset:offset + size].view(kind[f].base).reshape(n, *kind[f].shape)
+            offset += size
+        at += n
+    return out
+
+
+def by_bucket(packed: DataFrame, kind: np.dtype, work: Callable[[np.ndarray], pa.Table], schema: str = PACKED) -> DataFrame:
     """Apply ``work`` to all records of each bucket together."""
-    def run(table: pa.Table) -> pa.Table:
-        return work(np.concatenate([np.frombuffer(x.as_buffer(), dtype=kind) for x in table["packed"]]))
+    return packed.groupBy("bucket").applyInArrow(lambda table: work(unpack(table["packed"], kind)), schema)
+
+
+def as_table(batches: Iterator[pa.RecordBatch]) -> pa.Table:
+    return pa.Table.from_batches(batches, schema=PACKED_ARROW)
+
+
+def with_rows(docs: DataFrame, buckets: int) -> DataFrame:
+    """(doc_id, text, row, bucket) of ``docs``; a null text becomes empty."""
+    text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", text.alias("text"), F.shiftrightunsigned(F.xxhash64("doc_id", text), 1).alias("row")) \
+        .withColumn("bucket", F.pmod("row", F.lit(buckets)).cast("int"))
+
+
+def answered(docs: DataFrame, answers: DataFrame, work: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.Table],
+             schema: pa.Schema) -> DataFrame:
+    """Apply ``work`` to blocks of texts together with the answers about them.
+
+    It gets the block, the text (by its place in the block) of each answer, and the
+    answers' ``at``.  ``docs`` comes from with_rows, ``answers`` are packed ANSWER records.
+    """
+    def run(texts: pa.Table, packed: pa.Table) -> pa.Table:
+        got = unpack(packed["packed"], ANSWER)
+        got = got[np.argsort(got["row"])]
+        out = []
+        for block in blocks(iter(texts.combine_chunks().to_batches())):
+            rows = block.column("row").to_numpy().astype(np.uint64)
+            low, high = np.searchsorted(got["row"], rows), np.searchsorted(got["row"], rows, side="right")
+            out.append(work(block, np.repeat(np.arange(len(rows)), high - low), got["at"][ragged(low, high - low)].astype(np.int64)))
+        return pa.concat_tables(out) if out else schema.empty_table()
 
-    return packed.groupBy("bucket").applyInArrow(run, schema)
+    return docs.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(run, from_arrow_schema(schema))
