@@ -116,3 +116,26 @@ def mix_sources(sizes: DataFrame, block_words: int = 256, shard_words: int = 1 <
 
 def words_taken(takes: str = "takes") -> Column:
     return F.aggregate(takes, F.lit(0).cast("long"), lambda total, t: total + t["n_words"] * F.size(t["shards"]))
+
+
+def mixed_passages(docs: DataFrame, **options: int) -> DataFrame:
+    """The texts behind ``mix_sources``: a row of ``docs`` for each passage and each time it is taken.
+
+    ``docs`` has doc_id, source and text, and its other columns stay.  Passages run from
+    a word's start to the next passage's, so the blanks between words are kept.
+    """
+    text = F.coalesce("text", F.lit(""))
+    sizes = docs.select("doc_id", "source", word_count("text").alias("size"))
+    # Rows that share a doc_id, source and size are told apart by their number.
+    alike = Window.partitionBy("doc_id", "source", "size")
+    takes = mix_sources(sizes, **options).filter(F.size("takes") > 0).withColumn("copy", F.row_number().over(alike.orderBy("takes"))) \
+        .select(F.col("doc_id").alias("_doc"), F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("copy").alias("_copy"), "takes")
+    numbered = docs.withColumn("_n", word_count("text")).withColumn("_c", F.row_number().over(Window.partitionBy("doc_id", "source", "_n").orderBy("text")))
+    joined = numbered.join(takes, F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("source").eqNullSafe(F.col("_source"))
+                           & (F.col("_n") == F.col("_size")) & (F.col("_c") == F.col("_copy")))
+    words = F.regexp_extract_all(text, F.lit(rf"({WORD}[\x20\x09-\x0D]*)"))
+    passages = F.transform("takes", lambda t: F.struct(
+        F.array_join(F.slice(F.col("_words"), (t["first_word"] + 1).cast("int"), t["n_words"].cast("int")), "").alias("passage"), t["shards"].alias("shards")))
+    one = joined.withColumn("_words", words).withColumn("_taken", F.explode(passages)) \
+        .select(*docs.columns, F.col("_taken.passage").alias("_passage"), F.explode("_taken.shards").alias("_shard"))
+    return one.withColumn("text", F.col("_passage")).select(*docs.columns)

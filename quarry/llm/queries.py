@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, host_rules, language, mixing, personal_data, pieces, repeated_words, shingle_join, vector_dedup
+from quarry.llm import chat, host_rules, language, mixing, personal_data, pieces, repeated_bytes, repeated_words, shingle_join, vector_dedup
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,3 +86,9 @@ def document_repeated_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the 20-word sequences that stand earlier in the corpus, as counts and a digest."""
     found = repeated_words.remove_repeated_words(documents(spark, sf_dir))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the 50-byte strings that documents before it hold, as counts and a digest."""
+    found = repeated_bytes.remove_repeated_bytes(documents(spark, sf_dir))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

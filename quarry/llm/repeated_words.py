@@ -13,13 +13,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quarry.llm.exchange import ANSWER, PACKED, PACKED_ARROW, answered, as_table, bucket_count, by_bucket, pack, with_rows
+from quarry.llm.exchange import ANSWER, KEYED, PACKED, PACKED_ARROW, answered, as_table, bucket_count, by_bucket, keyed, known, pack, shared_keys, with_rows
 from quarry.llm.recompress import Symbols, recompress
 from quarry.llm.text import Words, blocks, covered, ragged, utf8, window_hashes
 
 ROUNDS = 2
 SYMBOL_WORDS = 3
-PLACE = np.dtype([("key", "<u8"), ("row", "<u8"), ("at", "<i4")])
 WINDOW = np.dtype([("key", "<u8"), ("row", "<u8"), ("doc", "<i8"), ("at", "<i4")])
 LAST = 2**63 - 1
 RESULT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
@@ -34,16 +33,6 @@ def _symbols(block: pa.RecordBatch, width: int) -> tuple[Words, np.ndarray, Symb
     return words, names, Symbols(s.name[kept], s.owner[kept], s.start[kept], s.low[kept], s.high[kept])
 
 
-def _shared(buckets: int):
-    """Answers to the places whose symbol occurs more than once."""
-    def run(places: np.ndarray) -> pa.Table:
-        places = places[np.argsort(places["key"])]
-        same = np.zeros(len(places) + 1, dtype=bool)
-        same[1:-1] = places["key"][1:] == places["key"][:-1]
-        return _answers(places[same[1:] | same[:-1]], buckets)
-    return run
-
-
 def _answers(places: np.ndarray, buckets: int) -> pa.Table:
     out = np.empty(len(places), dtype=ANSWER)
     out["row"], out["at"] = places["row"], places["at"]
@@ -73,17 +62,12 @@ def remove_repeated_words(docs: DataFrame, width: int = 20) -> DataFrame:
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for block in blocks(batches):
-            words, _, s = _symbols(block, width)
-            out = np.empty(len(s.name), dtype=PLACE)
-            out["key"], out["row"] = s.name, block.column("row").to_numpy()[s.owner]
-            out["at"] = s.start - words.first[s.owner]
-            yield out
+            _, _, s = _symbols(block, width)
+            yield keyed(s.name, block.column("bucket").to_numpy()[s.owner])
 
-    def windows(block: pa.RecordBatch, owner: np.ndarray, at: np.ndarray) -> pa.Table:
+    def windows(block: pa.RecordBatch, shared: np.ndarray) -> pa.Table:
         words, names, s = _symbols(block, width)
-        shared = np.zeros(len(names) + 1, dtype=bool)
-        shared[words.first[owner] + at] = True
-        alone = ~shared[s.start]
+        alone = ~known(s.name, shared)
         ruled_out = np.zeros(len(names) + width + 1, dtype=np.int64)
         np.add.at(ruled_out, np.maximum(s.high[alone] - width, 0), 1)
         np.add.at(ruled_out, s.low[alone] + 1, -1)
@@ -95,18 +79,18 @@ def remove_repeated_words(docs: DataFrame, width: int = 20) -> DataFrame:
         out["at"] = left - words.first[owners[left]]
         return as_table(pack(iter([out]), buckets))
 
-    def cut(block: pa.RecordBatch, owner: np.ndarray, at: np.ndarray) -> pa.Table:
+    def cut(block: pa.RecordBatch, owner: np.ndarray, found: np.ndarray) -> pa.Table:
         words = Words(*utf8(block.column("text")))
         marks = np.zeros(len(words.starts), dtype=bool)
-        marks[words.first[owner] + at] = True
+        marks[words.first[owner] + found["at"]] = True
         gone = covered(marks, width)[:len(marks)]
         counts = words.counts()
         removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
         return pa.Table.from_arrays([block.column("doc_id").cast(pa.int64()), pa.array(counts), pa.array(removed), joined_words(words, ~gone)],
                                           schema=RESULT)
 
-    shared = by_bucket(rows.mapInArrow(lambda batches: pack(places(batches), buckets), PACKED), PLACE, _shared(buckets))
-    later = by_bucket(answered(rows, shared, windows, PACKED_ARROW), WINDOW, _later(buckets))
+    shared = shared_keys(rows.mapInArrow(lambda batches: pack(places(batches), buckets), PACKED), buckets)
+    later = by_bucket(answered(rows, shared, windows, PACKED_ARROW, KEYED), WINDOW, _later(buckets))
     return answered(rows, later, cut, RESULT)
 
 
