@@ -26,8 +26,8 @@ KEY_BITS = np.uint64(2**48 - 1)
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Twice the session's shuffle partitions, which users set by the size of their input."""
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The session's shuffle partitions, which users set by the size of their input."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def pack(records: Iterator[np.ndarray], buckets: int, key: str = "key") -> Iterator[pa.RecordBatch]:
