@@ -140,28 +140,50 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     return pairs.join(one, "a").join(two, "b").select("a", "b", "text", "other").mapInArrow(run, "a bigint, b bigint")
 
 
-def _across(percent: int):
-    """Pairs of documents of different components that may still reach the threshold, for one bucket of shingles."""
+def _incidence(keys: np.ndarray, owner: np.ndarray, universe: np.ndarray, n: int) -> np.ndarray:
+    out = np.zeros((n, len(universe)), dtype=np.float32)
+    at = np.minimum(np.searchsorted(universe, keys), max(len(universe) - 1, 0))
+    there = universe[at] == keys if len(universe) else np.zeros(len(keys), bool)
+    out[owner[there], at[there]] = 1
+    return out
+
+
+def _across(percent: int, rows: int = 512):
+    """Pairs of one shingle's documents in different components that may still reach the threshold.
+
+    ``keys`` are the shared shingles of each document's prefix.  One of two documents has
+    no shingle of its prefix in the rest of the other, so beyond what the prefixes share
+    at most the rest of that document can be common.
+    """
     def run(table: pa.Table) -> pa.Table:
-        key, doc, size, reach, comp, need = (table[c].to_numpy() for c in ("key", "doc", "size", "reach", "component", "need"))
-        order = np.lexsort((size, key))
-        key, doc, size, reach, comp, need = (x[order] for x in (key, doc, size, reach, comp, need))
-        cuts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        a, b, least = [], [], []
-        for lo, hi in zip(cuts, np.append(cuts[1:], len(key)), strict=True):
-            if (comp[lo:hi] == comp[lo]).all():
-                continue
-            for i in range(lo, hi - 1):
-                to = i + 1 + int(np.searchsorted(size[i + 1:hi], size[i] * 100 // percent, side="right"))
-                j = np.arange(i + 1, to)
-                overlap = -(-percent * (size[i] + size[j]) // (100 + percent))
-                j = j[(comp[j] != comp[i]) & (np.minimum(reach[j], reach[i]) >= overlap)]
-                a.append(np.minimum(doc[i], doc[j]))
-                b.append(np.maximum(doc[i], doc[j]))
-                least.append(np.minimum(need[i], need[j]))
-        none = [np.empty(0, np.int64)]
-        return pa.table({"a": np.concatenate(a + none).astype(np.int64), "b": np.concatenate(b + none).astype(np.int64),
-                         "need": np.concatenate(least + none).astype(np.int32)})
+        table = table.combine_chunks()
+        order = np.argsort(table["key"].to_numpy(), kind="stable")
+        table = table.take(pa.array(order))
+        key, doc, size, rest, reach, need, comp = (table[c].to_numpy() for c in ("key", "doc", "size", "rest", "reach", "need", "component"))
+        lists = pa.concat_arrays(table["keys"].chunks)
+        flat, ends = lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+        cuts = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key))
+        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
+            starts = range(lo, hi, rows)
+            for x in starts:
+                x_to = min(x + rows, hi)
+                x_keys, x_owner = flat[ends[x]:ends[x_to]], np.repeat(np.arange(x_to - x), np.diff(ends[x:x_to + 1]))
+                universe = np.unique(x_keys)
+                left = _incidence(x_keys, x_owner, universe, x_to - x)
+                for y in (s for s in starts if s >= x):
+                    y_to = min(y + rows, hi)
+                    y_owner = np.repeat(np.arange(y_to - y), np.diff(ends[y:y_to + 1]))
+                    common = left @ _incidence(flat[ends[y]:ends[y_to]], y_owner, universe, y_to - y).T
+                    most = np.minimum(common + np.maximum(rest[x:x_to, None], rest[None, y:y_to]), np.minimum(reach[x:x_to, None], reach[None, y:y_to]))
+                    wanted = percent * (size[x:x_to, None] + size[None, y:y_to])
+                    enough = common >= np.minimum(need[x:x_to, None], need[None, y:y_to])
+                    i, j = np.nonzero(enough & ((100 + percent) * most >= wanted) & (comp[x:x_to, None] != comp[None, y:y_to]))
+                    i, j = doc[x + i], doc[y + j]
+                    a.append(np.minimum(i, j)[i != j])
+                    b.append(np.maximum(i, j)[i != j])
+        both = np.unique(np.stack([np.concatenate(a), np.concatenate(b)]), axis=1)
+        return pa.table({"a": both[0], "b": both[1]})
     return run
 
 
@@ -185,23 +207,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     packed = _prefixes(docs, counts, width, percent, bucket_count(spark))
     shared = by_bucket(packed, ENTRY, _shared, "key bigint, doc bigint, size int, at int, need int").checkpoint()
-    # No shingle before a document's first shared one is in any other set that could be near.
+    # No shingle before a document's first shared one is in any other set that could be near,
+    # so at most the others can be common.  Where that is too few for any partner, it has none.
     reach = shared.groupBy("doc").agg(F.min("at").alias("skipped"))
-    lists = shared.join(reach, "doc").withColumn("reach", F.col("size") - F.col("skipped")).checkpoint()
-    cleanest = lists.groupBy("key").agg(F.min(F.struct("skipped", "doc")).alias("m")).select("key", F.col("m.doc").alias("b"))
-    pairs = lists.join(cleanest, "key").filter("doc <> b").select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")) \
-        .distinct().checkpoint()
-    texts = docs.select("doc_id", "text").join(reach.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").checkpoint()
+    lists = shared.join(reach, "doc").withColumn("reach", F.col("size") - F.col("skipped")) \
+        .filter(100 * F.col("reach") >= percent * F.col("size"))
+    cleanest = lists.groupBy("key").agg(F.min(F.struct("skipped", "doc", "size", "reach", "need")).alias("m"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    lists = lists.join(cleanest.select("key", "m"), "key").checkpoint()
+    # Pairs with too few shared shingles here are left to the second pass, which sees all of them.
+    overlap = percent * (F.col("size") + F.col("m.size"))
+    pairs = lists.filter((F.col("doc") != F.col("m.doc")) & ((100 + percent) * F.least("reach", "m.reach") >= overlap)) \
+        .groupBy(F.least("doc", "m.doc").alias("a"), F.greatest("doc", "m.doc").alias("b")) \
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("need", "m.need")).alias("need")).filter("n >= need").select("a", "b").checkpoint()
+    alive = lists.select(F.col("doc").alias("doc_id")).distinct()
+    texts = docs.select("doc_id", "text").join(alive, "doc_id", "left_semi").checkpoint()
     links = _verified(pairs, texts, width, percent).checkpoint()
 
     component = _components(links)
     placed = lists.join(component, F.col("doc") == F.col("node"), "left") \
-        .select("key", "doc", "size", "reach", "need", F.coalesce("component", "doc").alias("component"))
+        .select("key", "doc", "size", "reach", "need", (F.ceil(percent * F.col("size") / 100) - F.col("need")).alias("rest"), F.coalesce("component", "doc").alias("component"))
     mixed = placed.groupBy("key").agg((F.min("component") != F.max("component")).alias("m")).filter("m").select("key")
-    left = placed.join(mixed, "key").withColumn("bucket", F.pmod("key", F.lit(bucket_count(spark)))) \
-        .groupBy("bucket").applyInArrow(_across(percent), "a bigint, b bigint, need int")
-    left = left.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("need").alias("need")).filter("n >= need").select("a", "b") \
-        .join(pairs, ["a", "b"], "left_anti")
+    own = lists.groupBy("doc").agg(F.collect_list("key").alias("keys"))  # no longer than a prefix
+    left = placed.join(mixed, "key").join(own, "doc").withColumn("bucket", F.pmod("key", F.lit(bucket_count(spark)))) \
+        .groupBy("bucket").applyInArrow(_across(percent), "a bigint, b bigint").distinct().join(pairs, ["a", "b"], "left_anti")
     more = _verified(left, texts, width, percent).checkpoint()
     if not more.isEmpty():
         component = _components(links.unionByName(more))
