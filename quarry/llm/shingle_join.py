@@ -122,7 +122,7 @@ def _shared(entries: np.ndarray) -> pa.Table:
                      **{c: np.ascontiguousarray(kept[c]) for c in ("doc", "size", "at", "need")}})
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Of the pairs (a, b) those at the threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,6 +136,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
                     keep.append(100 * common >= percent * (len(x) + len(y) - common))
                 yield block.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").checkpoint()
     one, two = texts.select(F.col("doc_id").alias("a"), "text"), texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other"))
     return pairs.join(one, "a").join(two, "b").select("a", "b", "text", "other").mapInArrow(run, "a bigint, b bigint")
 
@@ -219,9 +221,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     pairs = lists.filter((F.col("doc") != F.col("m.doc")) & ((100 + percent) * F.least("reach", "m.reach") >= overlap)) \
         .groupBy(F.least("doc", "m.doc").alias("a"), F.greatest("doc", "m.doc").alias("b")) \
         .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("need", "m.need")).alias("need")).filter("n >= need").select("a", "b").checkpoint()
-    alive = lists.select(F.col("doc").alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(alive, "doc_id", "left_semi").checkpoint()
-    links = _verified(pairs, texts, width, percent).checkpoint()
+    links = _verified(pairs, docs, width, percent).checkpoint()
 
     component = _components(links)
     placed = lists.join(component, F.col("doc") == F.col("node"), "left") \
@@ -230,7 +230,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     own = lists.groupBy("doc").agg(F.collect_list("key").alias("keys"))  # no longer than a prefix
     left = placed.join(mixed, "key").join(own, "doc").withColumn("bucket", F.pmod("key", F.lit(bucket_count(spark)))) \
         .groupBy("bucket").applyInArrow(_across(percent), "a bigint, b bigint").distinct().join(pairs, ["a", "b"], "left_anti")
-    more = _verified(left, texts, width, percent).checkpoint()
+    more = _verified(left.checkpoint(), docs, width, percent).checkpoint()
     if not more.isEmpty():
         component = _components(links.unionByName(more))
     return _with_components(rows, firsts, component)
