@@ -1,8 +1,8 @@
 """JSON detail columns.
 
-``try_parse_json`` (Spark's VARIANT parser) is strict about truncated and empty
-input; it stops at the end of the first value, so an object must also end in
-``}`` to count as a whole, syntactically valid object.
+``try_parse_json`` (Spark's VARIANT parser) stops at the end of the first value.  The
+text is therefore parsed as the first item of an array with a digest of the text behind
+it, which is only found there when nothing but white space follows the value.
 """
 
 from __future__ import annotations
@@ -16,12 +16,16 @@ INTEGER_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def json_object(c: Column | str) -> Column:
-    """The parsed VARIANT when the text is one complete JSON object, else null."""
+    """The parsed VARIANT when the text is one complete JSON object, else null.
+
+    An object that repeats a key is not valid.
+    """
     text = col_(c)
-    parsed = F.try_parse_json(text)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    closes = F.rtrim(text).endswith("}")
-    return F.when(is_object & closes, parsed)
+    digest = F.md5(text.cast("binary"))
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    first = F.try_variant_get(parsed, "$[0]", "variant")
+    alone = F.try_variant_get(parsed, "$[1]", "string") == digest
+    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def is_json_object(c: Column | str) -> Column:

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from quarry.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def star_edges(memberships: DataFrame, node: str, key: str) -> DataFrame:
     """Link each node to the smallest node sharing ``key``: edges (a, b) with a > b."""
@@ -59,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node of ``edges`` (columns a, b) to ``component`` = smallest node of its component."""
     ensure_checkpoint_dir(edges.sparkSession)
     e = _normalise(edges).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         e = _normalise(_large_star(e))
         e = _normalise(_small_star(e)).checkpoint()
         if _is_star_forest(e):

@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 
 from quarry.session import ensure_checkpoint_dir
 
-DEFAULT_MAX_DEPTH = 10_000
 
-
-def expand_hierarchy(nodes: DataFrame, id_col: str, parent_col: str,
-                     max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def expand_hierarchy(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Every node reachable from a root (null parent): ``node, root, depth, path, path_ids``.
 
     ``path`` is the ids from the root down to the node joined by '/'.  Nodes
     whose parent chain ends at a missing id or runs into a cycle are never
-    reached from a root and so are absent.  Ids must be unique.
+    reached from a root and so are absent.  Ids should be unique; a repeated id is walked
+    under each of its parents, but never below itself.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     edges = nodes.filter(F.col(parent_col).isNotNull()).select(
@@ -34,9 +32,9 @@ def expand_hierarchy(nodes: DataFrame, id_col: str, parent_col: str,
         F.array(F.col(id_col)).alias("path_ids")).checkpoint()
     levels = [level]
     depth = 0
-    while depth < max_depth:
+    while True:
         depth += 1
-        nxt = level.join(edges, level["node"] == edges["_parent"]).select(
+        nxt = level.join(edges, level["node"] == edges["_parent"]).filter(~F.array_contains("path_ids", F.col("_child"))).select(
             F.col("_child").alias("node"), "root", F.lit(depth).alias("depth"),
             F.concat("path_ids", F.array("_child")).alias("path_ids")).checkpoint()
         if nxt.isEmpty():
@@ -51,7 +49,7 @@ def expand_hierarchy(nodes: DataFrame, id_col: str, parent_col: str,
 
 
 def ancestors(nodes: DataFrame, id_col: str, parent_col: str, starts: DataFrame,
-              start_col: str, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+              start_col: str) -> DataFrame:
     """The chain above each start id: ``start, ancestor, levels`` (1 = parent).
 
     Walking stops at a null parent, at a parent id that is not a node, or when
@@ -69,7 +67,7 @@ def ancestors(nodes: DataFrame, id_col: str, parent_col: str, starts: DataFrame,
         F.array("start").alias("_seen")).checkpoint()
     found = []
     step = 0
-    while step < max_depth:
+    while True:
         step += 1
         nxt = frontier.join(up, frontier["current"] == up["_node"]).select(
             "start", F.col("_up").alias("current"), F.lit(step).alias("levels"), "_seen") \

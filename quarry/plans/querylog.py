@@ -83,7 +83,7 @@ def query_concurrency_peak(spark: SparkSession, root: str) -> DataFrame:
     """
     q = _q(spark, root).filter(F.col("ended_at").isNotNull())
     events = q.select("database_name", F.col("started_at").alias("t"), F.lit(1).alias("d")) \
-        .unionByName(q.select("database_name", F.col("ended_at").alias("t"), F.lit(-1).alias("d")))
+        .unionByName(q.select("database_name", F.greatest("started_at", "ended_at").alias("t"), F.lit(-1).alias("d")))
     net = events.groupBy("database_name", "t").agg(F.sum("d").alias("d")).withColumn("_b", time_bucket("t"))
     level = bucketed_running_sum(net, ["database_name"], "_b", ["t"], "d", out="level")
     peak = level.groupBy("database_name").agg(F.max("level").alias("_peak"))
@@ -95,7 +95,7 @@ def query_concurrency_peak(spark: SparkSession, root: str) -> DataFrame:
 
 QUERY_CONCURRENCY_PEAK_SQL = """
 WITH q AS (SELECT * FROM query_history WHERE ended_at IS NOT NULL),
-e AS (SELECT database_name, started_at AS t, 1 AS d FROM q UNION ALL SELECT database_name, ended_at, -1 FROM q),
+e AS (SELECT database_name, started_at AS t, 1 AS d FROM q UNION ALL SELECT database_name, greatest(started_at, ended_at), -1 FROM q),
 n AS (SELECT database_name, t, sum(d) AS d FROM e GROUP BY 1, 2),
 l AS (SELECT database_name, t, sum(d) OVER (PARTITION BY database_name ORDER BY t) AS level FROM n),
 p AS (SELECT database_name, max(level) AS peak FROM l GROUP BY 1)
@@ -131,7 +131,7 @@ def query_audit_interval_join(spark: SparkSession, root: str) -> DataFrame:
     per_query = counted.groupBy("query_id").agg(
         F.sum(F.when(F.col("kind") == 2, F.col("seen")).otherwise(-F.col("seen"))).alias("audit_events"))
     return matched.join(per_query, "query_id", "left").select(
-        "query_id", "matched_staff", F.coalesce("audit_events", F.lit(0)).cast("bigint").alias("audit_events"))
+        "query_id", "matched_staff", F.greatest(F.coalesce("audit_events", F.lit(0)), F.lit(0)).cast("bigint").alias("audit_events"))
 
 
 QUERY_AUDIT_INTERVAL_JOIN_SQL = """

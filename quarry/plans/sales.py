@@ -282,8 +282,9 @@ def set_ops(spark: SparkSession, root: str) -> DataFrame:
     intersect (both > 0), except (only A), intersect all (min), except all
     (A - B floored at 0).
     """
-    o = _t(spark, root, "orders").select("o_custkey", F.year("o_orderdate").alias("_y")) \
-        .filter(F.col("_y").isin(1996, 1997))
+    o = _t(spark, root, "orders").filter(
+        (F.col("o_orderdate") >= F.lit("1996-01-01").cast("timestamp_ntz")) & (F.col("o_orderdate") < F.lit("1998-01-01").cast("timestamp_ntz"))) \
+        .select("o_custkey", F.year("o_orderdate").alias("_y"))
     n = o.groupBy("o_custkey").agg(F.count_if(F.col("_y") == 1996).alias("n_1996"),
                                    F.count_if(F.col("_y") == 1997).alias("n_1997"))
     return n.select("o_custkey", "n_1996", "n_1997",
@@ -414,8 +415,9 @@ def roundtrip_files(spark: SparkSession, root: str, out_dir: str | None = None)
         w = orders.write.mode("error").format(fmt)
         r = spark.read.schema(ORDERS).format(fmt)
         if fmt == "csv":
-            w = w.option("header", "true").option("timestampNTZFormat", ts_fmt)
-            r = r.option("header", "true").option("timestampNTZFormat", ts_fmt)
+            # Blanks at the ends and line breaks inside a value are part of it.
+            text = {"header": True, "timestampNTZFormat": ts_fmt, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+            w, r = w.options(**text), r.options(**text, multiLine=True)
         elif fmt == "json":
             w = w.option("timestampNTZFormat", ts_fmt)
             r = r.option("timestampNTZFormat", ts_fmt)

@@ -65,8 +65,8 @@ STAFF_COLUMN_PROFILE_SQL = _profile_sql([
 
 # ---------------------------------------------------------------- validation
 
-EMP_NO_PATTERN = "^E[0-9]{8}$"
-EMAIL_PATTERN = "^[^@\\s]+@[^@\\s]+$"
+EMP_NO_PATTERN = r"^E[0-9]{8}\z"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\z"
 
 
 def staff_rules(staff: DataFrame, departments: DataFrame) -> DataFrame:
@@ -242,13 +242,13 @@ FROM nodes n
 def dept_staff_names_concat(spark: SparkSession, root: str) -> DataFrame:
     """Sorted '; '-joined names of the active staff of each department."""
     active = _staff(spark, root).filter(F.col("leave_date").isNull())
-    return concat_rows(active, ["dept_id"], F.btrim("full_name", F.lit(" ")), "; ",
+    return concat_rows(active, ["dept_id"], trim_blanks("full_name"), "; ",
                        count_name="staff_count", out="names")
 
 
 DEPT_STAFF_NAMES_CONCAT_SQL = """
 SELECT dept_id, count(*) AS staff_count,
-       array_to_string(list_sort(list(trim(full_name, ' '))), '; ') AS names
+       array_to_string(list_sort(list(trim(full_name, ' \t'))), '; ') AS names
 FROM staff WHERE leave_date IS NULL GROUP BY dept_id
 """
 

@@ -81,73 +81,44 @@ def start_sessions(spark: SparkSession, source: str, out: str, checkpoint: str,
 def late_events_batch(out: str):
     """foreachBatch writer: each log_id once (its earliest copy), flagged late or on time.
 
-    All events go to ``{out}/events`` by event month; the late ones also go
-    to the side table ``{out}/late``.  Rows already stored for the batch's
-    event months are skipped, so a replayed batch adds nothing.
+    All events go to ``{out}/events`` by block of log_ids; the late ones also go to the
+    side table ``{out}/late``.  Rows whose log_id is stored already are skipped, whatever
+    event time they claim, so each log_id counts once and a replayed batch adds nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         once = first_copy(batch.select("log_id", "received_at", "event_ts"), "log_id", "received_at").select(
-            "log_id", "event_ts", "received_at", F.trunc(F.to_date("event_ts"), "month").alias("event_month"),
-            (micros_between("event_ts", "received_at") > ALLOWED_DELAY_MICROS).alias("is_late"))
-        months = [r[0] for r in once.select("event_month").distinct().collect()]
-        if not months:
+            "log_id", "event_ts", "received_at", F.floor(F.col("log_id") / IDS_A_BLOCK).alias("id_block"),
+            (micros_between("event_ts", "received_at") > ALLOWED_DELAY_MICROS).alias("is_late")).checkpoint()
+        blocks = [r[0] for r in once.select("id_block").distinct().collect()]
+        if not blocks:
             return
-        fresh = _not_stored(spark, once, f"{out}/events", months, "event_month").checkpoint()
-        late = _not_stored(spark, fresh.filter("is_late"), f"{out}/late", months, "event_month")
-        partitioned_writer(late, ["event_month"], mode="append").parquet(f"{out}/late")
-        partitioned_writer(fresh, ["event_month"], mode="append").parquet(f"{out}/events")
+        fresh = _not_stored(spark, once, f"{out}/events", blocks, "id_block").checkpoint()
+        late = _not_stored(spark, fresh.filter("is_late"), f"{out}/late", blocks, "id_block")
+        partitioned_writer(late, ["id_block"], mode="append").parquet(f"{out}/late")
+        partitioned_writer(fresh, ["id_block"], mode="append").parquet(f"{out}/events")
     return write
 
 
 def start_late_drop(spark: SparkSession, source: str, out: str, checkpoint: str,
                     available_now: bool = True) -> list[StreamingQuery]:
-    """Hourly on-time counts emitted once final, with late events sent to a side table.
-
-    Two queries over the same landing folder:
-
-    * events: each log_id once by its earliest copy, flagged ``is_late`` when
-      that copy arrived more than two hours after the event; late ones also
-      land in the side table ``{out}/late``.
-    * hourly: on-time copies only (a log_id has one exactly when its earliest
-      copy is on time), watermarked two hours behind event time and counted
-      per hour in append mode, so each window is written once no on-time
-      event can still reach it.  Deduplication state is keyed by (log_id,
-      event time) and evicted behind the watermark.
+    """Store each event once by its earliest copy, with late events in a side table as well.
+
+    An event is late when that copy arrived more than two hours after it happened.
+    Nothing is kept in streaming state; hourly counts are read from the stored events.
     """
-    q_events = start(_audit(spark, source).writeStream.foreachBatch(late_events_batch(out)),
-                     f"{checkpoint}/events", available_now)
-    on_time = _audit(spark, source) \
-        .filter(micros_between("event_ts", "received_at") <= ALLOWED_DELAY_MICROS) \
-        .withColumn("_t", as_instant("event_ts")).withWatermark("_t", "2 hours") \
-        .dropDuplicates(["log_id", "_t"])
-    hourly = on_time.groupBy(F.window("_t", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("on_time_count")) \
-        .select(as_wall_clock("w.start").alias("window_start"), "on_time_count")
-    q_hourly = start(hourly.writeStream.format("parquet").option("path", f"{out}/hourly").outputMode("append"),
-                     f"{checkpoint}/hourly", available_now)
-    return [q_events, q_hourly]
+    return [start(_audit(spark, source).writeStream.foreachBatch(late_events_batch(out)), f"{checkpoint}/events", available_now)]
 
 
-EVENTS_SCHEMA = "log_id bigint, event_ts timestamp_ntz, received_at timestamp_ntz, is_late boolean, event_month date"
+IDS_A_BLOCK = 1_000_000
+EVENTS_SCHEMA = "log_id bigint, event_ts timestamp_ntz, received_at timestamp_ntz, is_late boolean, id_block bigint"
 
 
 def late_drop_result(spark: SparkSession, out: str) -> DataFrame:
-    """Per window: on-time and late counts once the input has ended.
-
-    Windows the watermark has already closed come from the streamed hourly
-    table; windows still open at the end of input are closed here from the
-    stored events (what a final watermark would emit).
-    """
-    events = spark.read.schema(EVENTS_SCHEMA).parquet(f"{out}/events") \
-        .withColumn("window_start", F.date_trunc("hour", "event_ts").cast("timestamp_ntz"))
-    emitted = spark.read.schema("window_start timestamp_ntz, on_time_count bigint").parquet(f"{out}/hourly")
-    open_windows = events.filter(~F.col("is_late")).groupBy("window_start") \
-        .agg(F.count(F.lit(1)).alias("on_time_count")).join(emitted.select("window_start"), "window_start", "left_anti")
-    on_time = emitted.unionByName(open_windows)
-    late = events.filter("is_late").groupBy("window_start").agg(F.count(F.lit(1)).alias("late_count"))
-    return on_time.join(late, "window_start", "full_outer").select(
-        "window_start", F.coalesce("on_time_count", F.lit(0)).alias("on_time_count"),
-        F.coalesce("late_count", F.lit(0)).alias("late_count"))
+    """On-time and late events of each hour, every log_id counted once."""
+    events = spark.read.schema(EVENTS_SCHEMA).parquet(f"{out}/events")
+    return events.groupBy(F.date_trunc("hour", "event_ts").cast("timestamp_ntz").alias("window_start")) \
+        .agg(F.count_if(~F.col("is_late")).alias("on_time_count"), F.count_if("is_late").alias("late_count"))
 
 
 def _stored_ids(spark: SparkSession, path: str, values: list, part: str = "event_date") -> DataFrame | None:
@@ -159,7 +130,7 @@ def _stored_ids(spark: SparkSession, path: str, values: list, part: str = "event
     paths = existing_partitions(spark, path, part, values)
     if not paths:
         return None
-    return spark.read.schema(f"log_id bigint, {part} date").option("basePath", path).parquet(*paths) \
+    return spark.read.schema(f"log_id bigint, {part} string").option("basePath", path).parquet(*paths) \
         .select("log_id")
 
 
