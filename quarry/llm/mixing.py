@@ -134,8 +134,12 @@ def mixed_passages(docs: DataFrame, **options: int) -> DataFrame:
     joined = numbered.join(takes, F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("source").eqNullSafe(F.col("_source"))
                            & (F.col("_n") == F.col("_size")) & (F.col("_c") == F.col("_copy")))
     words = F.regexp_extract_all(text, F.lit(rf"({WORD}[\x20\x09-\x0D]*)"))
-    passages = F.transform("takes", lambda t: F.struct(
-        F.array_join(F.slice(F.col("_words"), (t["first_word"] + 1).cast("int"), t["n_words"].cast("int")), "").alias("passage"), t["shards"].alias("shards")))
-    one = joined.withColumn("_words", words).withColumn("_taken", F.explode(passages)) \
+
+    def passages(found: Column) -> Column:
+        return F.transform("takes", lambda t: F.struct(
+            F.array_join(F.slice(found, (t["first_word"] + 1).cast("int"), t["n_words"].cast("int")), "").alias("passage"), t["shards"].alias("shards")))
+
+    # As the one item of an array, a text's words are found once and not again for each passage.
+    one = joined.withColumn("_taken", F.explode(F.transform(F.array(words), passages)[0])) \
         .select(*docs.columns, F.col("_taken.passage").alias("_passage"), F.explode("_taken.shards").alias("_shard"))
     return one.withColumn("text", F.col("_passage")).select(*docs.columns)
