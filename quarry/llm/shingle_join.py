@@ -27,6 +27,8 @@ from quarry.session import ensure_checkpoint_dir
 
 CELLS = 1 << 20
 LONGEST = 4
+#: Shingles that more documents share are compared in blocks, so that pairs stay linear in the rows.
+FEW = 128
 ENTRY = np.dtype([("key", "<u8"), ("digest", "<u8"), ("doc", "<i8"), ("size", "<i4"), ("at", "<i4"), ("need", "<i4")])
 
 
@@ -189,6 +191,20 @@ def _across(percent: int, rows: int = 512):
     return run
 
 
+def _counted(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs in different components that share enough shingles of their prefixes; no shingle may have many documents."""
+    def side(name: str, values: str) -> DataFrame:
+        return placed.select("key", F.col("doc").alias(name), F.struct("size", "reach", "need", "rest", "component").alias(values))
+
+    size = F.col("x.size") + F.col("y.size")
+    near = (F.col("a") < F.col("b")) & (F.col("x.component") != F.col("y.component")) \
+        & ((100 + percent) * F.least("x.reach", "y.reach") >= percent * size)
+    return side("a", "x").join(side("b", "y"), "key").filter(near).groupBy("a", "b") \
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("x.need", "y.need")).alias("need"),
+             F.max(F.greatest("x.rest", "y.rest")).alias("rest"), F.min(size).alias("size")) \
+        .filter((F.col("n") >= F.col("need")) & ((100 + percent) * (F.col("n") + F.col("rest")) >= percent * F.col("size"))).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text).
 
@@ -215,7 +231,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     lists = shared.join(reach, "doc").withColumn("reach", F.col("size") - F.col("skipped")) \
         .filter(100 * F.col("reach") >= percent * F.col("size"))
     cleanest = lists.groupBy("key").agg(F.min(F.struct("skipped", "doc", "size", "reach", "need")).alias("m"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    lists = lists.join(cleanest.select("key", "m"), "key").checkpoint()
+    lists = lists.join(cleanest.select("key", "m", "n"), "key").checkpoint()
     # Pairs with too few shared shingles here are left to the second pass, which sees all of them.
     overlap = percent * (F.col("size") + F.col("m.size"))
     pairs = lists.filter((F.col("doc") != F.col("m.doc")) & ((100 + percent) * F.least("reach", "m.reach") >= overlap)) \
@@ -225,11 +241,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     component = _components(links)
     placed = lists.join(component, F.col("doc") == F.col("node"), "left") \
-        .select("key", "doc", "size", "reach", "need", (F.ceil(percent * F.col("size") / 100) - F.col("need")).alias("rest"), F.coalesce("component", "doc").alias("component"))
+        .select("key", "n", "doc", "size", "reach", "need", (F.ceil(percent * F.col("size") / 100) - F.col("need")).alias("rest"), F.coalesce("component", "doc").alias("component"))
     mixed = placed.groupBy("key").agg((F.min("component") != F.max("component")).alias("m")).filter("m").select("key")
-    own = lists.groupBy("doc").agg(F.collect_list("key").alias("keys"))  # no longer than a prefix
-    left = placed.join(mixed, "key").join(own, "doc").withColumn("bucket", F.pmod("key", F.lit(bucket_count(spark)))) \
-        .groupBy("bucket").applyInArrow(_across(percent), "a bigint, b bigint").distinct().join(pairs, ["a", "b"], "left_anti")
+    placed = placed.join(mixed, "key").checkpoint()
+    # A pair that shares a frequent shingle is found there, whatever else it shares.
+    many = placed.filter(F.col("n") > FEW)
+    own = lists.join(many.select("doc").distinct(), "doc", "left_semi").groupBy("doc").agg(F.collect_list("key").alias("keys"))  # no longer than a prefix
+    in_blocks = many.join(own, "doc").withColumn("bucket", F.pmod("key", F.lit(bucket_count(spark)))) \
+        .groupBy("bucket").applyInArrow(_across(percent), "a bigint, b bigint")
+    left = _counted(placed.filter(F.col("n") <= FEW), percent).unionByName(in_blocks).distinct().join(pairs, ["a", "b"], "left_anti")
     more = _verified(left.checkpoint(), docs, width, percent).checkpoint()
     if not more.isEmpty():
         component = _components(links.unionByName(more))
