@@ -20,6 +20,7 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_toke
 from quarry.llm.text import blocks, mix, ragged, span_hashes, utf8
 
 MARK = "▁"
+WORDS_AT_ONCE = 1 << 14
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 AWKWARD = ["", " ", "a", "  two  blanks ", "\ttab\nline\r\n", "\x00\x01", "<s> </s> <unk> <0x41>", MARK, "\U0001f469‍\U0001f680 漢字",
@@ -95,8 +96,7 @@ class _Encoder:
     """
 
     def __init__(self, tokenizer: str, most: int = 1 << 20):
-        self.whole = Tokenizer.from_str(tokenizer)
-        self.whole.encode_special_tokens = True
+        self.tokenizer, self.whole = tokenizer, None
         parts = json.loads(tokenizer)
         steps = [s["type"] for s in parts["normalizer"]["normalizers"]]
         self.by_word = parts["pre_tokenizer"] is not None and steps == ["Prepend", "Replace"]
@@ -117,6 +117,9 @@ class _Encoder:
         """All ids, their number for each text, and whether decoding gives the text back."""
         data, offsets = utf8(column)
         if not self.by_word or MARK.encode() in data.tobytes():
+            if self.whole is None:
+                self.whole = Tokenizer.from_str(self.tokenizer)
+                self.whole.encode_special_tokens = True
             texts = [x or "" for x in column.to_pylist()]
             ids = [e.ids for e in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
             back = self.whole.decode_batch(ids, skip_special_tokens=False)
@@ -153,12 +156,18 @@ class _Encoder:
         texts = [" " * lead + raw[a:b].decode() for a, b, lead in zip(*(x[new].tolist() for x in (starts, ends, leads)), strict=True)]
         # Words go through in one piece with line breaks between them, which saves the cost of a call for each.
         lines = [x for x in texts if "\n" not in x]
-        got = self.words.encode_batch_fast(["\n".join(lines[k:k + 4096]) + "\n" for k in range(0, len(lines), 4096)], add_special_tokens=False)
-        back = [x for line in self.words.decode_batch([e.ids for e in got], skip_special_tokens=False) for x in line.split("\n")[:-1]]
-        flat = np.array([i for e in got for i in e.ids], np.int32)
+        # An encoding takes far more memory than its ids, so only some exist at a time.
+        found, right = [np.empty(0, np.int32)], []
+        for at in range(0, len(lines), WORDS_AT_ONCE):
+            part = lines[at:at + WORDS_AT_ONCE]
+            got = [e.ids for e in self.words.encode_batch_fast(["\n".join(part[k:k + 256]) + "\n" for k in range(0, len(part), 256)], add_special_tokens=False)]
+            back = [x for line in self.words.decode_batch(got, skip_special_tokens=False) for x in line.split("\n")[:-1]]
+            right += [x == y for x, y in zip(part, back, strict=True)]
+            found += [np.array(ids, np.int32) for ids in got]
+        flat = np.concatenate(found)
         ends = np.flatnonzero(flat == self.line)
         flat, sizes = flat[flat != self.line], np.diff(ends, prepend=-1) - 1
-        exact = np.array([x == y for x, y in zip(lines, back, strict=True)], bool)
+        exact = np.array(right, bool)
         # A line break itself, also one that begins a text, goes alone.
         single = [k for k, x in enumerate(texts) if "\n" in x]
         alone = [self.words.encode(texts[k], add_special_tokens=False).ids for k in single]
