@@ -49,24 +49,48 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Da
         .drop("_rid", "_part", "_first", "_off", "_k_part", *[f"_k_{k}" for k in keys])
 
 
+def value_positions(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each distinct non-null ``value`` of a group with the positions ``_after`` + 1 to ``_upto`` that its rows take.
+
+    Equal values are counted before anything is sorted, so a value that fills most of
+    the table is one row here.  ``_n`` is the number of non-null values of the group.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    counted = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    ordered = counted.orderBy(*[F.col(k).asc_nulls_first() for k in keys], value).checkpoint() \
+        .withColumn("_part", F.spark_partition_id())
+    by_group = Window.partitionBy(*keys)
+    seg = ordered.groupBy(*keys, "_part").agg(F.sum("_c").alias("_in_part")) \
+        .withColumn("_before", F.sum("_in_part").over(by_group.orderBy("_part")) - F.col("_in_part")) \
+        .withColumn("_n", F.sum("_in_part").over(by_group)) \
+        .select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_part").alias("_k_part"), "_before", "_n")
+    cond = F.col("_part") == F.col("_k_part")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    inside = Window.partitionBy(*keys, "_part").orderBy(value)
+    return ordered.withColumn("_sum", F.sum("_c").over(inside)).join(seg, cond) \
+        .withColumn("_upto", F.col("_before") + F.col("_sum")) \
+        .select(*keys, value, (F.col("_upto") - F.col("_c")).alias("_after"), "_upto", "_n")
+
+
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
     """Per group, the median of non-null ``value`` (mean of the two middle values for even counts)."""
-    v = df.filter(F.col(value).isNotNull()).select(*keys, value)
-    pos = positions(v, keys, [F.col(value).asc()])
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
-    middle = pos.filter((F.col("_pos") == lo) | (F.col("_pos") == hi))
+    middle = value_positions(df, keys, value).filter((F.col("_after") < hi) & (F.col("_upto") >= lo))
     return middle.groupBy(*keys).agg(F.avg(value).alias(out))
 
 
 def trimmed_mean(df: DataFrame, keys: Sequence[str], value: str, fraction: float) -> DataFrame:
-    """Per group: ``n`` non-null values and their mean after dropping floor(fraction * n) at each end."""
-    v = df.filter(F.col(value).isNotNull()).select(*keys, value)
-    pos = positions(v, keys, [F.col(value).asc()])
+    """Per group: ``n`` non-null values and their mean after dropping floor(fraction * n) at each end.
+
+    ``fraction`` is below one half, so that every group keeps a value.
+    """
     cut = F.floor(F.col("_n") * F.lit(fraction))
-    kept = (F.col("_pos") > cut) & (F.col("_pos") <= F.col("_n") - cut)
-    return pos.groupBy(*keys).agg(F.max("_n").cast("bigint").alias("n"),
-                                  F.avg(F.when(kept, F.col(value))).alias("trimmed_mean"))
+    kept = F.greatest(F.least("_upto", F.col("_n") - cut) - F.greatest("_after", cut), F.lit(0))
+    return value_positions(df, keys, value).withColumn("_kept", kept).groupBy(*keys).agg(
+        F.max("_n").cast("bigint").alias("n"),
+        (F.sum(F.when(F.col("_kept") > 0, F.col(value) * F.col("_kept"))) / F.sum("_kept")).alias("trimmed_mean"))
 
 
 def ranks(df: DataFrame, keys: Sequence[str], value: str, descending: bool, tiebreak: str) -> DataFrame:

@@ -15,7 +15,7 @@ from quarry.functions.text import upper_trim
 from quarry.functions.timefn import day_number, micros_between, minutes_between
 from quarry.operators.dedup import first_copy
 from quarry.operators.gaps import fill_date_gaps, find_islands
-from quarry.session import work_dir
+from quarry.session import ensure_checkpoint_dir, work_dir
 from quarry.sources.files import partitioned_writer
 from quarry.sources.tables import read_table
 
@@ -62,7 +62,9 @@ def _kept(spark: SparkSession, root: str) -> DataFrame:
 def attendance_clean_punches(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw punches: write kept punches by punch_date and a quarantine with reasons."""
     out_dir = out_dir or work_dir(spark, "attendance_clean")
-    c = classify_punches(read_table(spark, root, "attendance"), read_table(spark, root, "staff"))
+    ensure_checkpoint_dir(spark)
+    c = classify_punches(read_table(spark, root, "attendance"), read_table(spark, root, "staff")) \
+        .checkpoint()  # classified once for both tables
     c.filter(F.col("reason").isNotNull()) \
         .select("punch_id", "staff_id", "punch_ts", "punch_type", "device_id", "received_at", "reason") \
         .write.mode("overwrite").parquet(f"{out_dir}/quarantine")

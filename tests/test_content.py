@@ -1,7 +1,10 @@
 """Events and documents jobs against DuckDB reference SQL."""
 
+import statistics
+
 import pytest
 
+from quarry.operators.ranking import exact_median, trimmed_mean
 from quarry.plans import content
 from tests.compare import assert_same
 
@@ -29,6 +32,16 @@ def test_trimmed_mean_small(spark):
     assert got == {1: (10, 5.5), 2: (1, 5.0)}
 
 
+def test_median_and_trimmed_mean_with_many_ties(spark):
+    values = {"a": [7.0] * 400 + [1.0, 2.0, 9.0], "b": [1.0, 1.0, 4.0, 4.0], None: [3.0, 5.0, 5.0]}
+    df = spark.createDataFrame([(k, v) for k, vs in values.items() for v in [*vs, None]], "k string, v double").repartition(4)
+    assert {r.k: r["median"] for r in exact_median(df, ["k"], "v").collect()} == {k: statistics.median(vs) for k, vs in values.items()}
+    got = {r.k: (r.n, r.trimmed_mean) for r in trimmed_mean(df, ["k"], "v", 0.25).collect()}
+    for k, vs in values.items():
+        cut = len(vs) // 4
+        assert got[k] == (len(vs), statistics.mean(sorted(vs)[cut:len(vs) - cut]))
+
+
 MORE = [(content.agg_statistics, content.AGG_STATISTICS_SQL), (content.fn_map_json, content.FN_MAP_JSON_SQL),
         (content.join_interval, content.JOIN_INTERVAL_SQL), (content.join_asof, content.JOIN_ASOF_SQL)]
 
