@@ -8,7 +8,9 @@ columns are converted to TIMESTAMP instants where a watermark is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +23,8 @@ from quarry.sources.schemas import AUDIT_LOG
 from quarry.streaming.common import landing_stream, overwrite_table, start
 
 SESSION_GAP = "1800000001 microseconds"
-ALLOWED_DELAY_MICROS = 2 * 3600 * 1_000_000
+ALLOWED_DELAY = timedelta(hours=2)
+ALLOWED_DELAY_MICROS = ALLOWED_DELAY // timedelta(microseconds=1)
 
 
 def _audit(spark: SparkSession, source: str) -> DataFrame:
@@ -84,6 +87,7 @@ def late_events_batch(out: str):
     All events go to ``{out}/events`` by block of log_ids; the late ones also go to the
     side table ``{out}/late``.  Rows whose log_id is stored already are skipped, whatever
     event time they claim, so each log_id counts once and a replayed batch adds nothing.
+    Then the hours that this batch closes are counted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -97,27 +101,63 @@ def late_events_batch(out: str):
         late = _not_stored(spark, fresh.filter("is_late"), f"{out}/late", blocks, "id_block")
         partitioned_writer(late, ["id_block"], mode="append").parquet(f"{out}/late")
         partitioned_writer(fresh, ["id_block"], mode="append").parquet(f"{out}/events")
+        _write_closed_hours(once, out)
     return write
 
 
+def _write_closed_hours(batch: DataFrame, out: str) -> None:
+    """Append to ``{out}/hourly`` the on-time count of each hour that no on-time event can still reach.
+
+    ``batch`` is stored already.  Files land in the order of received_at, so what follows was
+    received no earlier, and is late for every hour that ended two hours before.  An hour is
+    written once; one whose first event comes late is written then, with a count of 0.
+    """
+    spark, path = batch.sparkSession, f"{out}/hourly"
+    spark.createDataFrame([], HOURLY_SCHEMA).write.mode("ignore").parquet(path)
+    written = spark.read.schema(HOURLY_SCHEMA).parquet(path).select("window_start")
+    received = batch.agg(F.max("received_at")).first()[0]
+    if received is None:
+        return
+    hours = _stored_events(spark, out).filter(F.col("event_ts") < _hour_of(received - ALLOWED_DELAY))
+    last = written.agg(F.max("window_start")).first()[0]
+    if last is not None:
+        # Hours up to the last one written are settled, but for those that have their first event in this batch.
+        first = batch.select(F.expr(EVENT_HOUR)).join(written, "window_start", "left_anti").agg(F.min("window_start")).first()[0]
+        since = last + timedelta(hours=1)
+        hours = hours.filter(F.col("event_ts") >= _hour_of(since if first is None else min(first, since)))
+    # One file, so that the hours of a batch appear together or not at all.
+    hours.groupBy(F.expr(EVENT_HOUR)).agg(F.count_if(~F.col("is_late")).alias("on_time_count")) \
+        .join(written, "window_start", "left_anti").repartition(1).write.mode("append").parquet(path)
+
+
+def _hour_of(moment: datetime) -> Column:
+    return F.lit(moment.strftime("%Y-%m-%d %H:00:00")).cast("timestamp_ntz")
+
+
 def start_late_drop(spark: SparkSession, source: str, out: str, checkpoint: str,
                     available_now: bool = True) -> list[StreamingQuery]:
-    """Store each event once by its earliest copy, with late events in a side table as well.
+    """Count on-time events by hour, each hour once it is final, with late events in a side table.
 
-    An event is late when that copy arrived more than two hours after it happened.
-    Nothing is kept in streaming state; hourly counts are read from the stored events.
+    Each event is stored once by its earliest copy, and is late when that copy arrived more
+    than two hours after it happened.  Nothing is kept in streaming state: an hour's count is
+    taken from the stored events when no on-time event can still reach it.
     """
     return [start(_audit(spark, source).writeStream.foreachBatch(late_events_batch(out)), f"{checkpoint}/events", available_now)]
 
 
 IDS_A_BLOCK = 1_000_000
 EVENTS_SCHEMA = "log_id bigint, event_ts timestamp_ntz, received_at timestamp_ntz, is_late boolean, id_block bigint"
+HOURLY_SCHEMA = "window_start timestamp_ntz, on_time_count bigint"
+EVENT_HOUR = "CAST(date_trunc('hour', event_ts) AS timestamp_ntz) AS window_start"
+
+
+def _stored_events(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(EVENTS_SCHEMA).parquet(f"{out}/events")
 
 
 def late_drop_result(spark: SparkSession, out: str) -> DataFrame:
-    """On-time and late events of each hour, every log_id counted once."""
-    events = spark.read.schema(EVENTS_SCHEMA).parquet(f"{out}/events")
-    return events.groupBy(F.date_trunc("hour", "event_ts").cast("timestamp_ntz").alias("window_start")) \
+    """On-time and late events of each hour so far, open hours included, every log_id counted once."""
+    return _stored_events(spark, out).groupBy(F.expr(EVENT_HOUR)) \
         .agg(F.count_if(~F.col("is_late")).alias("on_time_count"), F.count_if("is_late").alias("late_count"))
 
 
