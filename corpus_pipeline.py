@@ -26,9 +26,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that agrees in 80 percent of its five-word shingles; repeated rows go too."""
-    first = shingle_join.near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group that agrees in 80 percent of its five-word shingles; repeated rows go too.
+
+    Rows are told apart by a hash of all their columns, so a missing doc_id or one that several
+    texts share loses none of them.  A group keeps its smallest doc_id, and of equal ones the smallest hash.
+    """
+    rows = docs.select(*COLUMNS, F.xxhash64(*COLUMNS, *[F.col(c).isNull() for c in COLUMNS]).alias("row_key"))
+    groups = shingle_join.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")) \
+        .select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = rows.select("row_key", "doc_id").distinct().join(groups, "row_key") \
+        .groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key")
+    return rows.join(first, "row_key", "left_semi").select(*COLUMNS).distinct()
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import chat, host_rules, language, mixing, personal_data, pieces, repeated_bytes, repeated_words, shingle_join, suffixes, vector_dedup
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -93,6 +94,16 @@ def test_near_duplicates(docs, width, percent):
     assert len(set(group.values())) < len(group) - 3
 
 
+def test_near_duplicates_keep_rows_without_an_id_of_their_own(spark):
+    # Made-up texts: two without an id, two under one id, and a copy and a repeated row that go.
+    a, b, c, d, e = (sentence(40) for _ in range(5))
+    rows = [(None, a), (None, b), (7, c), (7, d), (3, e), (9, e), (None, e), (7, c), (8, None)]
+    table = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    for order in (table, table.orderBy(F.desc("text"))):
+        got = corpus_pipeline.drop_near_duplicates(spark, order, "").collect()
+        assert Counter((r.doc_id, r.text) for r in got) == Counter([(None, a), (None, b), (7, c), (7, d), (3, e), (8, None)])
+
+
 def test_vectors(spark):
     centre = RNG.normal(size=16)
     rows = [(i, [float(x) for x in centre + RNG.normal(size=16) * (0.1 if i % 2 else 2)]) for i in range(60)]
