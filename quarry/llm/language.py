@@ -23,6 +23,8 @@ from quarry.llm.text import FOLD, blocks, utf8
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 GRAMS = (3, 4)
+#: Rows drawn for a label, if it has as many, however small its share of all rows.
+FEWEST = 200
 LETTER = np.zeros(256, dtype=bool)
 LETTER[[*range(65, 91), *range(97, 123)]] = True
 
@@ -72,18 +74,21 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit(labelled: DataFrame, max_rows: int = 3000, dim: int = 16, epochs: int = 4,
         rejected: float = 0.001) -> LanguageModel:
-    """Fit on (id, text, label); rows with a null text or label are not used.
-
-    ``max_rows`` bounds the sample: rows are taken by a hash of ``id``, and what
-    reaches Spark's driver is each sampled text's subword counts, at most BUCKETS of
-    them.  ``rejected`` is the share of rightly predicted held-back texts that the
-    threshold may turn away.  Without any usable row the model has no labels.
+    """Fit on (id, text, label); rows with a null label or a text shorter than a subword are not used.
+
+    Labels are counted over all rows.  Each gets its share of ``max_rows``, but at least
+    FEWEST rows or all that it has, so no language is left out for being rare.  Rows are
+    taken by a hash of id and text, and what reaches Spark's driver is each sampled text's
+    subword counts, at most BUCKETS of them.  ``rejected`` is the share of rightly predicted
+    held-back texts that the threshold may turn away.  Without any usable row the model has
+    no labels.
     """
-    rows = labelled.filter("text IS NOT NULL AND label IS NOT NULL")
-    total = labelled.filter("label IS NOT NULL").count()
-    share = min(1.0, max_rows / max(total, 1))
-    drawn = rows.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)) \
-        .select(F.xxhash64("id").alias("at"), "text", F.col("label").cast("string").alias("label"))
+    rows = labelled.filter(F.col("label").isNotNull() & (F.octet_length("text") >= min(GRAMS))) \
+        .select("id", "text", F.col("label").cast("string").alias("label"))
+    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    part = max_rows / max(sum(sizes.values()), 1)
+    shares = labelled.sparkSession.createDataFrame([(k, max(part, FEWEST / n)) for k, n in sizes.items()], "label string, share double")
+    drawn = rows.join(F.broadcast(shares), "label").filter(F.pmod(F.xxhash64("id", "text"), F.lit(1 << 53)) < F.col("share") * (1 << 53))
     got = drawn.select("text", "label").mapInArrow(_features, "label string, ids array<int>, counts array<float>") \
         .toArrow().to_pylist()
     got = sorted(((r["label"], np.array(r["ids"], np.int64), np.array(r["counts"], np.float32)) for r in got if r["ids"]),
@@ -95,7 +100,9 @@ def fit(labelled: DataFrame, max_rows: int = 3000, dim: int = 16, epochs: int =
     got = [got[i] for i in rng.permutation(len(got))]
     y = np.array([labels.index(r[0]) for r in got])
     x = [(ids, counts / counts.sum()) for _, ids, counts in got]
-    held = np.arange(len(x)) % 5 == 0 if len(x) >= 50 else np.zeros(len(x), bool)
+    held = np.zeros(len(x), bool)
+    for k in range(len(labels)) if len(x) >= 50 else ():
+        held[np.flatnonzero(y == k)[4::5]] = True  # the first rows of every label are learned
     table = rng.normal(0, 0.1, (BUCKETS, dim)).astype(np.float32)
     layer, bias = rng.normal(0, 0.1, (dim, len(labels))).astype(np.float32), np.zeros(len(labels), np.float32)
     train, steps, step = np.flatnonzero(~held), epochs * int((~held).sum()), 0

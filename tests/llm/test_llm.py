@@ -195,6 +195,18 @@ def test_language_on_held_out_documents(spark, sf01):
     assert language.detect_language(docs.limit(5), empty).filter("lang_pred <> 'und'").isEmpty()
 
 
+def test_rare_language_is_learned(spark):
+    # Made-up languages: one text in 500 is written in the second.
+    def text(i: int, words: list[str]) -> str:
+        return " ".join(words[(i * 7 + k * (i % 5 + 1)) % len(words)] for k in range(12))
+    words = {"common": ["the", "house", "with", "which", "thing", "other", "those"], "rare": ["zuk", "ezazu", "dakizu", "gaztelu", "etxeko", "izango"]}
+    rows = [(i, text(i, words[k]), k) for i in range(20_000) for k in ("rare" if i % 500 == 0 else "common",)]
+    model = language.fit(spark.createDataFrame(rows, "id bigint, text string, label string"), max_rows=100)
+    assert model.labels == ("common", "rare")
+    unseen = spark.createDataFrame([(text(i, w), k) for i in range(20_001, 20_020) for k, w in words.items()], "text string, label string")
+    assert language.detect_language(unseen, model).filter("lang_pred <> label").isEmpty()
+
+
 def test_pieces_round_trip(docs):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
