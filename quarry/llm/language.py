@@ -86,16 +86,19 @@ def fit(labelled: DataFrame, max_rows: int = 3000, dim: int = 16, epochs: int =
     rows = labelled.filter(F.col("label").isNotNull() & (F.octet_length("text") >= min(GRAMS))) \
         .select("id", "text", F.col("label").cast("string").alias("label"))
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    part = max_rows / max(sum(sizes.values()), 1)
-    shares = labelled.sparkSession.createDataFrame([(k, max(part, FEWEST / n)) for k, n in sizes.items()], "label string, share double")
-    drawn = rows.join(F.broadcast(shares), "label").filter(F.pmod(F.xxhash64("id", "text"), F.lit(1 << 53)) < F.col("share") * (1 << 53))
-    got = drawn.select("text", "label").mapInArrow(_features, "label string, ids array<int>, counts array<float>") \
-        .toArrow().to_pylist()
-    got = sorted(((r["label"], np.array(r["ids"], np.int64), np.array(r["counts"], np.float32)) for r in got if r["ids"]),
-                 key=lambda r: (r[0], len(r[1]), r[1].sum(), r[2].sum()))
-    labels = tuple(sorted({r[0] for r in got}))
-    if not labels:
+    if not sizes:
         return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32), 1.0, 0.0)
+    part = max_rows / sum(sizes.values())
+    share = F.create_map(*[F.lit(v) for k, n in sizes.items() for v in (k, max(part, FEWEST / n))])[F.col("label")]
+    drawn = rows.filter(F.pmod(F.xxhash64("id", "text"), F.lit(1 << 53)) < share * (1 << 53))
+    got = []
+    for batch in drawn.select("text", "label").mapInArrow(_features, "label string, ids array<int>, counts array<float>").toArrow().to_batches():
+        ids, counts = batch.column("ids"), batch.column("counts").flatten().to_numpy()
+        ends = np.append(0, np.cumsum(ids.value_lengths().to_numpy()))
+        ids = ids.flatten().to_numpy()
+        got += [(label, ids[a:b], counts[a:b]) for label, a, b in zip(batch.column("label").to_pylist(), ends[:-1], ends[1:], strict=True)]
+    got.sort(key=lambda r: (r[0], len(r[1]), r[1].sum(), r[2].sum()))
+    labels = tuple(sorted({r[0] for r in got}))
     rng = np.random.default_rng(7)
     got = [got[i] for i in rng.permutation(len(got))]
     y = np.array([labels.index(r[0]) for r in got])
