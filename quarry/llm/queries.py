@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, host_rules, language, mixing, personal_data, pieces, repeated_bytes, repeated_words, shingle_join, vector_dedup
+from quarry.llm import (alignment, chat, host_rules, infill, language, mixing, personal_data, pieces, repeated_bytes,
+                        repeated_words, shingle_join, token_files, vector_dedup)
+from quarry.session import work_dir
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,3 +94,30 @@ def document_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the 50-byte strings that documents before it hold, as counts and a digest."""
     found = repeated_bytes.remove_repeated_bytes(documents(spark, sf_dir))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_infilling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, as its cuts, a digest and a digest of the text restored from it."""
+    found = infill.fill_in_middle(documents(spark, sf_dir).select("doc_id", "text"))
+    texts = {"output": F.col("output"), "restored": infill.restore(F.col("form"), F.col("output"))}
+    return found.select("doc_id", F.col("n_units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"),
+                        F.col("middle_units").alias("middle_chars"), *[F.sha2(t.cast("binary"), 256).alias(f"{n}_sha256") for n, t in texts.items()])
+
+
+def document_token_files(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the token ids of all documents as one ordered table; return each document's place in it and a checksum, read back."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    path = f"{work_dir(spark, 'token_files')}/tokens"
+    token_files.write_token_table(documents(spark, sf_dir), path, tokenizer, end_id=2, drops_blanks=True)
+    table = token_files.read_token_table(spark, path)
+    return token_files.id_checksums(token_files.with_starts(table, table)).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def document_token_alignment(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer line up on every document, with a digest of the groups."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    models = alignment.load_tokenizers(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    found = alignment.align_tokens(documents(spark, sf_dir), models)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
