@@ -16,7 +16,7 @@ from quarry.functions.timefn import day_number, micros_between, minutes_between
 from quarry.operators.dedup import first_copy
 from quarry.operators.gaps import fill_date_gaps, find_islands
 from quarry.session import ensure_checkpoint_dir, work_dir
-from quarry.sources.files import partitioned_writer
+from quarry.sources.files import replace_partitions
 from quarry.sources.tables import read_table
 
 DOUBLE_TAP_MICROS = 60 * 1_000_000
@@ -60,7 +60,10 @@ def _kept(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attendance_clean_punches(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the raw punches: write kept punches by punch_date and a quarantine with reasons."""
+    """Clean the raw punches: write kept punches by punch_date and a quarantine with reasons.
+
+    Loading a date again replaces it, also when none of its punches is kept any more.
+    """
     out_dir = out_dir or work_dir(spark, "attendance_clean")
     ensure_checkpoint_dir(spark)
     c = classify_punches(read_table(spark, root, "attendance"), read_table(spark, root, "staff")) \
@@ -70,7 +73,7 @@ def attendance_clean_punches(spark: SparkSession, root: str, out_dir: str | None
         .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     kept = c.filter(F.col("reason").isNull() & ~F.col("double_tap")) \
         .select("punch_id", "staff_id", "punch_ts", "punch_type", "punch_date")
-    partitioned_writer(kept, ["punch_date"]).parquet(f"{out_dir}/punches")
+    replace_partitions(kept, f"{out_dir}/punches", "punch_date", c)
     back = spark.read.schema("punch_id bigint, staff_id bigint, punch_ts timestamp_ntz, "
                              "punch_type string, punch_date date").parquet(f"{out_dir}/punches")
     return back.select("punch_id", "staff_id", "punch_ts", "punch_type", "punch_date")

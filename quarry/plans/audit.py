@@ -22,7 +22,7 @@ from quarry.operators.dedup import first_copy
 from quarry.operators.gaps import find_islands
 from quarry.operators.reshape import pivot_table
 from quarry.session import ensure_checkpoint_dir, work_dir
-from quarry.sources.files import partitioned_writer
+from quarry.sources.files import partitioned_writer, replace_partitions
 from quarry.sources.tables import read_table
 
 CHANGE_ACTIONS = ("INSERT", "UPDATE", "DELETE")
@@ -69,17 +69,15 @@ INGEST_COLUMNS = ["log_id", "event_ts", "event_date", "first_received_at", "acto
 def write_audit_tables(clean: DataFrame, out_dir: str) -> None:
     """Write the clean table by event_date and the invalid-detail rows to quarantine.
 
-    Dynamic partition overwrite replaces only the event dates present in this
-    input, so rerunning over the same input leaves one copy of each row.  Each date's
-    quarantine has a row without a log_id, so that it is replaced also when no detail is
+    Only the event dates present in this input are replaced, so rerunning over the same
+    input leaves one copy of each row.  A date's quarantine is emptied when no detail is
     invalid any more.
     """
     ensure_checkpoint_dir(clean.sparkSession)
     clean = clean.checkpoint()  # deduplicated once for both tables
     partitioned_writer(clean.select(*INGEST_COLUMNS), ["event_date"]).parquet(f"{out_dir}/audit")
     bad = clean.filter(~F.col("detail_valid")).select(*INGEST_COLUMNS, "detail")
-    partitioned_writer(bad.unionByName(clean.select("event_date").distinct(), allowMissingColumns=True), ["event_date"]) \
-        .parquet(f"{out_dir}/quarantine")
+    replace_partitions(bad, f"{out_dir}/quarantine", "event_date", clean)
 
 
 AUDIT_CLEAN_SCHEMA = ("log_id bigint, event_ts timestamp_ntz, first_received_at timestamp_ntz, actor_id bigint, "

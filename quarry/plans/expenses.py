@@ -23,8 +23,8 @@ from quarry.operators.scan import bucketed_running_sum
 from quarry.operators.ranking import exact_median
 from quarry.operators.reshape import pivot_table
 from quarry.operators.validate import with_rule_check
-from quarry.session import work_dir
-from quarry.sources.files import partitioned_writer
+from quarry.session import ensure_checkpoint_dir, work_dir
+from quarry.sources.files import replace_partitions
 from quarry.sources.tables import read_table
 
 CATEGORIES = ["travel", "meals", "lodging", "software", "training", "office", "other"]
@@ -344,13 +344,16 @@ def claim_rules(claims: DataFrame, staff: DataFrame, rates: DataFrame) -> DataFr
 
 
 def expense_claims_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Validate claims: clean claims by month of claim_date, the rest to quarantine."""
+    """Validate claims: clean claims by month of claim_date, the rest to quarantine.
+
+    Loading a month again replaces it, also when none of its claims is valid any more.
+    """
     out_dir = out_dir or work_dir(spark, "expense_ingest")
+    ensure_checkpoint_dir(spark)
     claims = _t(spark, root, "expense_claims")
     checked = claim_rules(claims, _t(spark, root, "staff"), _t(spark, root, "exchange_rates")) \
-        .withColumn("claim_month", month_start("claim_date"))
-    partitioned_writer(checked.filter("is_valid").select(*claims.columns, "claim_month"), ["claim_month"]) \
-        .parquet(f"{out_dir}/claims")
+        .withColumn("claim_month", month_start("claim_date")).checkpoint()
+    replace_partitions(checked.filter("is_valid").select(*claims.columns, "claim_month"), f"{out_dir}/claims", "claim_month", checked)
     checked.filter(~F.col("is_valid")).select(*claims.columns, "failed_rules") \
         .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     clean = spark.read.schema("claim_id bigint").parquet(f"{out_dir}/claims").select(

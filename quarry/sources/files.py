@@ -32,10 +32,24 @@ def existing_partitions(spark, base: str, col: str, values) -> list[str]:
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    paths = [f"{base.rstrip('/')}/{col}={v}" for v in values]
+    paths = [f"{base.rstrip('/')}/{col}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values]
     out = []
     for p in paths:
         hp = jvm.org.apache.hadoop.fs.Path(p)
         if hp.getFileSystem(conf).exists(hp):
             out.append(p)
     return out
+
+
+def replace_partitions(rows: DataFrame, path: str, col: str, loaded: DataFrame) -> None:
+    """Write ``rows`` partitioned by ``col``, replacing the partition of every value in ``loaded``.
+
+    A dynamic overwrite leaves a partition alone when the new rows hold nothing for it, so a
+    value that was loaded but has no rows here gets its old partition overwritten with an
+    empty one.  ``rows`` and ``loaded`` are read twice; checkpoint what is costly.
+    """
+    partitioned_writer(rows, [col]).parquet(path)
+    spark = rows.sparkSession
+    without = loaded.select(col).distinct().exceptAll(rows.select(col).distinct())
+    for part in existing_partitions(spark, path, col, [r[0] for r in without.collect()]):
+        spark.createDataFrame([], rows.drop(col).schema).write.mode("overwrite").parquet(part)

@@ -183,23 +183,28 @@ def _not_stored(spark: SparkSession, rows: DataFrame, path: str, values: list,
 def ingest_batch(out: str):
     """foreachBatch writer that appends each log_id once to the clean, date-partitioned table.
 
-    A batch is reduced to the earliest copy per log_id, then anti-joined with
-    the rows already stored for the same event dates (copies share event_ts,
-    so only those partitions are read).  The new rows are checkpointed before
-    writing so both writes see the same rows.  Invalid details go to the
-    quarantine first, guarded the same way, so replaying a batch after a
-    failure between or after the writes appends nothing twice.
+    ``{out}/ids`` keeps the ids of earlier batches by block, so that a later copy is
+    recognised whatever event date it claims.  A batch first notes its own ids there; tried
+    again after a failure, it looks past these notes and skips what its first try has
+    written, by reading the ids already stored under its event dates.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        clean = normalise_audit(first_copy(batch, "log_id", "received_at"))
+        ids = f"{out}/ids"
+        once = first_copy(batch, "log_id", "received_at").withColumn("id_block", F.floor(F.col("log_id") / IDS_A_BLOCK)).checkpoint()
+        blocks = existing_partitions(spark, ids, "id_block", [r[0] for r in once.select("id_block").distinct().collect()])
+        if blocks:
+            earlier = spark.read.schema("log_id bigint, batch bigint").parquet(*blocks).filter(F.col("batch") != batch_id)
+            once = once.join(earlier, "log_id", "left_anti")
+        clean = normalise_audit(once).checkpoint()
         dates = [r[0] for r in clean.select("event_date").distinct().collect()]
         if not dates:
             return
-        fresh = _not_stored(spark, clean, f"{out}/audit", dates).checkpoint()
-        bad = _not_stored(spark, fresh.filter(~F.col("detail_valid")), f"{out}/quarantine", dates)
-        partitioned_writer(bad.select(*INGEST_COLUMNS, "detail"), ["event_date"], mode="append") \
-            .parquet(f"{out}/quarantine")
+        noted = clean.select("log_id", F.lit(batch_id).cast("bigint").alias("batch"), F.floor(F.col("log_id") / IDS_A_BLOCK).alias("id_block"))
+        partitioned_writer(noted, ["id_block"], mode="append").parquet(ids)
+        bad = _not_stored(spark, clean.filter(~F.col("detail_valid")), f"{out}/quarantine", dates)
+        partitioned_writer(bad.select(*INGEST_COLUMNS, "detail"), ["event_date"], mode="append").parquet(f"{out}/quarantine")
+        fresh = _not_stored(spark, clean, f"{out}/audit", dates)
         partitioned_writer(fresh.select(*INGEST_COLUMNS), ["event_date"], mode="append").parquet(f"{out}/audit")
     return write
 
