@@ -570,3 +570,33 @@ SELECT c_custkey, upper(trim(c_name)) AS name_upper, substring(trim(c_name), 1,
        CAST(length(trim(c_name)) AS INTEGER) AS name_length
 FROM customer
 """
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the customers who first ordered in a month, how many order again in each later month.
+
+    Orders are reduced to one row per customer and month before anything else; months in
+    which nobody of a cohort ordered have a row too.
+    """
+    months = read_table(spark, root, "orders").filter("o_custkey IS NOT NULL AND o_orderdate IS NOT NULL") \
+        .select("o_custkey", F.trunc(F.to_date("o_orderdate"), "month").alias("month")).distinct()
+    first = months.groupBy("o_custkey").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = months.join(first, "o_custkey").groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = active.filter("months_since = 0").select("cohort_month", F.col("active_customers").alias("cohort_size"))
+    span = F.months_between(months.agg(F.max("month")).scalar(), "cohort_month").cast("int")
+    grid = sizes.select("cohort_month", "cohort_size", F.explode(F.sequence(F.lit(0), span)).alias("months_since"))
+    return grid.join(active, ["cohort_month", "months_since"], "left").select(
+        "cohort_month", "months_since", "cohort_size", F.coalesce("active_customers", F.lit(0)).alias("active_customers"),
+        (F.coalesce("active_customers", F.lit(0)) / F.col("cohort_size")).alias("retention"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT o_custkey, CAST(date_trunc('month', o_orderdate) AS DATE) AS month FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
+f AS (SELECT o_custkey, min(month) AS cohort_month FROM m GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1),
+a AS (SELECT cohort_month, date_diff('month', cohort_month, month) AS k, count(*) AS n FROM m JOIN f USING (o_custkey) GROUP BY 1, 2),
+g AS (SELECT cohort_month, cohort_size, unnest(range(0, date_diff('month', cohort_month, (SELECT max(month) FROM m)) + 1)) AS k FROM s)
+SELECT g.cohort_month, CAST(g.k AS INTEGER) AS months_since, g.cohort_size, coalesce(a.n, 0) AS active_customers, coalesce(a.n, 0) / g.cohort_size AS retention
+FROM g LEFT JOIN a ON a.cohort_month = g.cohort_month AND a.k = g.k
+"""

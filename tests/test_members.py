@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import members as m
 from tests.compare import assert_same, rows_of_spark
@@ -99,3 +100,23 @@ def test_diff_with_itself_is_empty(spark, odd):
     from quarry.operators.diff import diff_tables
     e = m.extract(spark.read.parquet(f"{odd}/member_snapshots.parquet"), m.DIFF_NEW)
     assert diff_tables(e, e, ["member_id"], m.COMPARED).isEmpty()
+
+
+def test_rejected_changes_of_all_runs_are_kept(spark, odd, tmp_path):
+    changes, snaps = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("member_changes", "member_snapshots"))
+    for half in (0, 1, 1):
+        m.run_cdc_merge(spark, snaps, changes.filter(F.col("change_id") % 2 == half), str(tmp_path))
+    kept = [r.change_id for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()]
+    want = {r.change_id for r in changes.filter("op IS NULL OR upper(trim(op)) NOT IN ('I', 'U', 'D')").collect()}
+    assert want and set(kept) == want and len(kept) == len(want)
+
+
+def test_reloaded_extract_empties_its_quarantine(spark, odd, tmp_path):
+    rows = spark.read.parquet(f"{odd}/member_snapshots.parquet").filter("member_id IS NOT NULL")
+    for name, points in (("bad", -1), ("good", 5)):
+        rows.withColumn("points", F.lit(points).cast("bigint")).write.parquet(f"{tmp_path}/{name}/member_snapshots.parquet")
+    out = str(tmp_path / "out")
+    assert not m.member_snapshot_ingest(spark, f"{tmp_path}/bad", out).filter("is_valid").count()
+    again = m.member_snapshot_ingest(spark, f"{tmp_path}/good", out)
+    assert again.count() == again.select("snapshot_date", "member_id").distinct().count() == m.extracts_once(rows).count()
+    assert again.filter("is_valid").count() > 0 and spark.read.parquet(f"{out}/members").filter("member_id IS NULL").isEmpty()
