@@ -109,7 +109,7 @@ def document_token_files(spark: SparkSession, sf_dir: str, folder: str | None =
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         tokenizer = f.read()
     path = f"{work_dir(spark, 'token_files')}/tokens"
-    token_files.write_token_table(documents(spark, sf_dir), path, tokenizer, end_id=2, drops_blanks=True)
+    token_files.write_token_table(documents(spark, sf_dir), path, tokenizer, end_id=2, by_word=True)
     table = token_files.read_token_table(spark, path)
     return token_files.id_checksums(token_files.with_starts(table, table)).select("doc_id", "start", "n_tokens", "ids_crc32")
 

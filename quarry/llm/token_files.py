@@ -8,8 +8,10 @@ the place of every document in the whole token stream follows from a few sums.
 
 from __future__ import annotations
 
+import os
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,42 +25,96 @@ from quarry.llm.text import blocks, ragged
 
 TOKEN_SCHEMA = "part int, before long, n_tokens long, ids array<int>"
 #: Words that go through the tokenizer together; an encoding takes far more memory than its ids.
-WORDS_AT_ONCE = 1 << 14
-#: Texts that share one list of distinct words.
-TEXT_BYTES = 24 << 20
+WORDS_AT_ONCE = 1 << 12
+#: Texts that are encoded together.
+TEXT_BYTES = 4 << 20
+ENDINGS = ".,;:!?"
+
+
+def strings(column: pa.Array) -> list[str]:
+    """Much faster than ``to_pylist``."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def flatten(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids one after the other, and their number for each list."""
+    ids, sizes = array("i"), array("q")
+    for x in lists:
+        ids.extend(x)
+        sizes.append(len(x))
+    return np.array(ids, np.int32), np.array(sizes, np.int64)
 
 
 def encode_texts(fast: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All ids of ``texts`` one after the other, and their number for each text."""
-    ids, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-    for at in range(0, len(texts), WORDS_AT_ONCE):
-        found = [e.ids for e in fast.encode_batch_fast(texts[at:at + WORDS_AT_ONCE], add_special_tokens=False)]
-        sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-        ids.append(np.fromiter((i for x in found for i in x), np.int32, int(sizes[-1].sum())))
-    return np.concatenate(ids), np.concatenate(sizes)
+    # Tasks already use all cores; more threads would only wait for each other.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    slices = (texts[at:at + WORDS_AT_ONCE] for at in range(0, len(texts), WORDS_AT_ONCE))
+    return flatten(e.ids for part in slices for e in fast.encode_batch_fast(part, add_special_tokens=False))
 
 
-def encode_words(fast: Tokenizer, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """As encode_texts, but each distinct word is encoded once; for tokenizers that drop white space."""
-    words = pc.ascii_split_whitespace(pc.fill_null(column, ""))
-    each = words.flatten().dictionary_encode()
-    ids, sizes = encode_texts(fast, each.dictionary.to_pylist())
-    word = each.indices.to_numpy()
-    counts = sizes[word]
-    ends = np.concatenate([[0], np.cumsum(counts)])[words.offsets.to_numpy() - words.offsets[0].as_py()]
-    return ids[ragged((np.cumsum(sizes) - sizes)[word], counts)], np.diff(ends)
+class WordEncoder:
+    """Encodes texts word by word, each word once for as long as its ids are remembered.
+
+    This gives the ids of the whole texts only with a tokenizer that drops white space and
+    keeps letters apart from the marks in ENDINGS.  When the remembered words take more than
+    ``most_bytes``, all are forgotten.
+    """
+
+    def __init__(self, fast: Tokenizer, most_bytes: int = 96 << 20):
+        self.fast, self.model, self.most_bytes = fast, fast.model, most_bytes
+        # Where preparing a text only lower-cases plain letters, these can go to the model itself.
+        self.bare = all(fast.encode(w, add_special_tokens=False).ids == self._tokenize(w) for w in ("I", "the", "Reading", "ZEBRAS"))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.bytes = 0
+        self.ids, self.first = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def _tokenize(self, word: str) -> list[int]:
+        return [t.id for t in self.model.tokenize(word.lower())]
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Where the ids of each word begin and end is kept at its place in ``first``."""
+        known = self.places
+        new = {w for w in words if w not in known}
+        bare = [w for w in new if w.isascii() and w.isalpha()] if self.bare else []
+        new = bare + list(new.difference(bare))
+        if new:
+            known.update(zip(new, range(len(known), len(known) + len(new))))
+            self.bytes += sum(map(len, new)) + 180 * len(new)
+            for ids, sizes in (flatten(map(self._tokenize, bare)), encode_texts(self.fast, new[len(bare):])):
+                self.ids = np.concatenate([self.ids, ids])
+                self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
+        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts of ``column`` one after the other, and their number for each text."""
+        words = pc.ascii_split_whitespace(pc.fill_null(column, ""))
+        each = words.flatten().dictionary_encode()
+        whole = strings(each.dictionary)
+        stems = [w.rstrip(ENDINGS) for w in whole]
+        if self.bytes > self.most_bytes:
+            self._forget()
+        halves = self._places(stems + [w[len(s):] for w, s in zip(whole, stems, strict=True)]).reshape(2, -1).T.ravel()
+        sizes = np.diff(self.first)[halves]
+        ids, sizes = self.ids[ragged(self.first[halves], sizes)], sizes.reshape(-1, 2).sum(axis=1)
+        word = each.indices.to_numpy()
+        counts = sizes[word]
+        ends = np.concatenate([[0], np.cumsum(counts)])[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        return ids[ragged((np.cumsum(sizes) - sizes)[word], counts)], np.diff(ends)
 
 
 def write_token_table(docs: DataFrame, path: str, tokenizer: str, end_id: int | None = None, key: str = "doc_id",
-                      drops_blanks: bool = False, encoding: str = "dictionary", row_group_bytes: int = 32 << 20,
+                      by_word: bool = False, encoding: str = "dictionary", row_group_bytes: int = 32 << 20,
                       page_bytes: int = 256 << 10) -> None:
     """Write the ids of every text of ``docs`` to ``path``, in ascending order of ``key``.
 
     ``tokenizer`` is the JSON of a ``tokenizers`` model; ``end_id`` is appended to each
     document.  A null text is an empty one, a null key comes first, equal keys follow each
-    other in the order of their texts.  With ``drops_blanks``, words are encoded apart, which
-    gives the same ids only if the tokenizer drops white space.  ``encoding`` is dictionary or
-    delta.  Only the key and the text are read.
+    other in the order of their texts.  ``by_word`` encodes each word once, see WordEncoder.
+    ``encoding`` is dictionary or delta.  Only the key and the text are read.
     """
     if encoding not in ("dictionary", "delta"):
         raise ValueError("encoding must be dictionary or delta")
@@ -66,10 +122,11 @@ def write_token_table(docs: DataFrame, path: str, tokenizer: str, end_id: int |
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fast = Tokenizer.from_str(sent.value)
+        words = WordEncoder(fast)
         part, before = TaskContext.get().partitionId(), 0
         for block in blocks(batches, max_bytes=TEXT_BYTES):
             texts = block.column("text")
-            ids, counts = encode_words(fast, texts) if drops_blanks else encode_texts(fast, [t or "" for t in texts.to_pylist()])
+            ids, counts = words.encode(texts) if by_word else encode_texts(fast, strings(pc.fill_null(texts, "")))
             if end_id is not None:
                 ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             offsets = np.concatenate([[0], np.cumsum(counts)])
