@@ -5,14 +5,17 @@ and bytes, A·Bᵀ holds the pairs of tokens that overlap; where tokens of both
 byte, the text falls into groups, and the product of the matrices of tokens and groups
 holds the pairs that share one.
 
-Neither tokenizer joins across a blank that follows a visible character, so a text is cut
-there and each distinct piece of a bucket of texts is encoded and lined up once.
+Neither tokenizer joins across a blank that follows a visible character, or across a letter
+and a mark such as a comma, so a text is cut there, and each distinct piece of a bucket of
+texts is encoded and lined up once.
 """
 
 from __future__ import annotations
 
-import os
+import re
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -22,11 +25,14 @@ from pyspark.sql import functions as F
 
 from quarry.llm.incidence import Rows, product, spans
 from quarry.llm.text import SEPARATOR, blocks, ragged, utf8
-from quarry.llm.token_files import WORDS_AT_ONCE, encode_texts
+from quarry.llm.token_files import ENDINGS, encode_texts, flatten, strings
+from quarry.session import ensure_checkpoint_dir
 
 BLANK_MARK = "▁"
 #: Texts of one bucket, which a task lines up with one list of distinct pieces.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 12 << 20
+PIECES_AT_ONCE = 1 << 14
+IS_ENDING, IS_LETTER = (np.isin(np.arange(256), [*marks.encode()]) for marks in (ENDINGS, string.ascii_letters))
 PAIRS = "bucket int, a int, b int, links long"
 ALIGNED = pa.schema([("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()),
                      ("n_best", pa.int64()), ("count_sum", pa.int64()), ("groups", pa.string())])
@@ -40,8 +46,16 @@ class Tokenizers(NamedTuple):
 
 
 def load_tokenizers(byte_level_path: str, piece_path: str) -> Tokenizers:
+    """Both models; ValueError if pieces of the second can reach over the places where texts are cut."""
+    from sentencepiece import SentencePieceProcessor
+
     with open(byte_level_path, encoding="utf-8") as a, open(piece_path, "rb") as b:
-        return Tokenizers(a.read(), b.read())
+        models = Tokenizers(a.read(), b.read())
+    pieces = SentencePieceProcessor(model_proto=models.pieces)
+    across = re.compile(f"[^{BLANK_MARK}]{BLANK_MARK}|[A-Za-z][{ENDINGS}]")
+    if any(across.search(pieces.id_to_piece(i)) for i in range(pieces.get_piece_size())):
+        raise ValueError("the model has pieces that go on behind a word")
+    return models
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -75,26 +89,42 @@ class _Encoders:
         self.b_bytes = [piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
 
     def encode(self, texts: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
-        """For each tokenizer all ids and their number for each text; every text begins with a blank."""
-        ids, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for at in range(0, len(texts), WORDS_AT_ONCE):
-            # The model puts a blank before each text itself, but not before an empty one.
-            found = [x or [self.blank] for x in self.b.encode([t[1:] for t in texts[at:at + WORDS_AT_ONCE]], num_threads=1)]
-            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter((i for x in found for i in x), np.int32, int(sizes[-1].sum())))
-        return encode_texts(self.a, texts), (np.concatenate(ids), np.concatenate(sizes))
+        """For each tokenizer all ids and their number for each of these distinct texts."""
+        a = dict(zip(texts, self._plain(texts), strict=True))
+        other = [t for t, ids in a.items() if ids is None]
+        ids, sizes = encode_texts(self.a, other)
+        ends, ids = np.cumsum(sizes).tolist(), ids.tolist()
+        a.update((t, ids[j - n:j]) for t, j, n in zip(other, ends, sizes.tolist(), strict=True))
+        # The model puts a blank before each text itself, but not before an empty one.
+        # A text that begins without one gets a letter to stand behind, which is dropped again.
+        found = self.b.encode([t[1:] if t[0] == " " else f"a{t}" for t in texts], num_threads=1)
+        b = ((x or [self.blank]) if t[0] == " " else x[1:] for t, x in zip(texts, found, strict=True))
+        return flatten(a.values()), flatten(b)
+
+    def _plain(self, texts: list[str]) -> Iterator[list[int] | None]:
+        """A's ids of each blank with letters behind it, which need no preparation; None for other texts."""
+        model, blank = self.a.model, next(c for c, b in byte_alphabet().items() if b == 0x20)
+        for t in texts:
+            yield [x.id for x in model.tokenize(blank + t[1:])] if t[0] == " " and t.isascii() and t[1:].isalpha() else None
+
+
+@lru_cache(maxsize=1)
+def _encoders(models: Tokenizers) -> _Encoders:
+    return _Encoders(models)
 
 
 def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where pieces begin in texts that each begin with a blank, and the first piece of each text.
 
-    A cut stands before a blank that follows a visible character.  Some characters of two
-    or three bytes are blank too, so none is made behind those that might be.
+    A cut stands before a blank that follows a visible character, and before one of ENDINGS
+    that follows a letter.  Some characters of two or three bytes are blank too, so none is
+    made behind those that might be.
     """
     cut = data == 0x20
     cut[1:] &= ~SEPARATOR[data[:-1]] & (data[:-1] > 0x20)
     cut[2:] &= data[:-2] != 0xC2
     cut[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    cut[1:] |= IS_ENDING[data[1:]] & IS_LETTER[data[:-1]]
     cut[offsets[offsets < len(data)]] = True
     starts = np.flatnonzero(cut)
     return starts, np.searchsorted(starts, offsets)
@@ -127,6 +157,10 @@ class Aligned:
         self.group_a, self.group_b = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
         self.n_groups = np.bincount(self.piece_of_a[np.searchsorted(a_ends, shared)], minlength=len(texts))
 
+    def link_ids(self) -> np.ndarray:
+        """The A id and the B id of each link, in the upper and the lower half of one number."""
+        return self.a[self.link_a].astype(np.int64) << 32 | self.b[self.link_b]
+
     def group_links(self) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of tokens (places in ``a`` and ``b``) that share a group, overlapping or not."""
         count = int(self.n_groups.sum())
@@ -153,6 +187,12 @@ def _pieces(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, pa.DictionaryArra
         yield block, pa.StringArray.from_buffers(len(starts), edges, pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode(), first
 
 
+def _aligned(encoders: _Encoders, pieces: pa.Array) -> Iterator[tuple[int, Aligned]]:
+    """Distinct pieces, lined up some at a time, which bounds memory; and the place of the first of them."""
+    for at in range(0, len(pieces), PIECES_AT_ONCE):
+        yield at, Aligned(encoders, strings(pieces.slice(at, PIECES_AT_ONCE)))
+
+
 def _sums(values: np.ndarray, piece: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Of each text, the sum of its pieces' values."""
     return np.diff(np.concatenate([[0], np.cumsum(values[piece])])[first])
@@ -174,16 +214,17 @@ def pair_links(bucketed: DataFrame, models: Tokenizers) -> DataFrame:
     sent = bucketed.sparkSession.sparkContext.broadcast(models)  # the vocabularies, whatever the input's size
 
     def count(table: pa.Table) -> pa.Table:
-        encoders, out = _Encoders(sent.value), []
+        encoders, out = _encoders(sent.value), []
         for block, coded, first in _pieces(table):
-            found, piece = Aligned(encoders, coded.dictionary.to_pylist()), coded.indices.to_numpy()
+            piece, right, cells, owners = coded.indices.to_numpy(), [], [], []
+            for at, found in _aligned(encoders, coded.dictionary):
+                right.append(found.right)
+                cells.append(found.link_ids())
+                owners.append((found.link_piece + at).astype(np.int32))
             # Texts with a piece that doesn't fit have no links at all.
-            usable = np.repeat(_usable(found.right, piece, first), np.diff(first))
-            uses = np.bincount(piece[usable], minlength=len(coded.dictionary))
-            cells = found.a[found.link_a].astype(np.int64) << 32 | found.b[found.link_b]
-            keys, at = np.unique(cells, return_inverse=True)
-            links = np.bincount(at, weights=uses[found.link_piece], minlength=len(keys)).astype(np.int64)
-            keys, links = keys[links > 0], links[links > 0]
+            usable = np.repeat(_usable(np.concatenate(right), piece, first), np.diff(first))
+            uses = np.bincount(piece[usable], minlength=len(coded.dictionary))[np.concatenate(owners)]
+            keys, links = _summed(np.concatenate(cells)[uses > 0], uses[uses > 0])
             out.append(pa.table({"bucket": pa.array(np.full(len(keys), block.column("bucket")[0].as_py(), np.int32)),
                                  "a": pa.array((keys >> 32).astype(np.int32)), "b": pa.array((keys & 0xFFFFFFFF).astype(np.int32)), "links": pa.array(links)}))
         return pa.concat_tables(out)
@@ -210,28 +251,31 @@ def align_tokens(docs: DataFrame, models: Tokenizers) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     bucketed = in_buckets(docs)
-    pairs = pair_links(bucketed, models)
+    ensure_checkpoint_dir(docs.sparkSession)
+    pairs = pair_links(bucketed, models).checkpoint()  # read three times below
     known = pairs.join(count_pairs(pairs), ["a", "b"]).select("bucket", "a", "b", "count", "best")
     sent = docs.sparkSession.sparkContext.broadcast(models)
     schema = pa.schema([pa.field("doc_id", bucketed.limit(0).toArrow().schema.field("doc_id").type), *ALIGNED])
 
     def align(texts: pa.Table, table: pa.Table) -> pa.Table:
-        encoders, out = _Encoders(sent.value), []
+        encoders, out = _encoders(sent.value), []
         keys = table["a"].to_numpy().astype(np.int64) << 32 | table["b"].to_numpy()
         order = np.argsort(keys)
-        keys, counts, best = keys[order], table["count"].to_numpy()[order], table["best"].to_numpy()[order]
+        # Links of texts that don't fit as a whole may be unknown; these texts get zeros, whatever is looked up.
+        keys = np.append(keys[order], np.iinfo(np.int64).max)
+        counts, best = np.append(table["count"].to_numpy()[order], 0), np.append(table["best"].to_numpy()[order], False)
         for block, coded, first in _pieces(texts):
-            found, piece = Aligned(encoders, coded.dictionary.to_pylist()), coded.indices.to_numpy()
-            at = np.searchsorted(keys, found.a[found.link_a].astype(np.int64) << 32 | found.b[found.link_b])
-            if len(keys):  # links of texts that don't fit as a whole may be unknown; these texts get zeros
-                at = np.minimum(at, len(keys) - 1)
-            else:
-                at, counts, best = np.zeros(len(at), np.int64), np.zeros(1, np.int64), np.zeros(1, bool)
-            size, usable = len(coded.dictionary), _usable(found.right, piece, first)
-            each = [found.n_a, found.n_b, found.n_groups, np.bincount(found.link_piece, minlength=size),
-                    np.bincount(found.link_piece[best[at]], minlength=size), _exact_sums(counts[at], found.link_piece, size)]
-            groups = np.array(found.group_texts(), dtype=object)[piece]
-            lists = [";".join(groups[i:j]) if ok else "" for i, j, ok in zip(first[:-1].tolist(), first[1:].tolist(), usable.tolist(), strict=True)]
+            piece, right, each, groups = coded.indices.to_numpy(), [], [], []
+            for _, found in _aligned(encoders, coded.dictionary):
+                at, size = np.searchsorted(keys, found.link_ids()), len(found.right)
+                right.append(found.right)
+                each.append([found.n_a, found.n_b, found.n_groups, np.bincount(found.link_piece, minlength=size),
+                             np.bincount(found.link_piece[best[at]], minlength=size), _exact_sums(counts[at], found.link_piece, size)])
+                groups += found.group_texts()
+            usable = _usable(np.concatenate(right), piece, first)
+            each = [np.concatenate(x) for x in zip(*each, strict=True)]
+            lists = [";".join([groups[k] for k in piece[i:j].tolist()]) if ok else ""
+                     for i, j, ok in zip(first[:-1].tolist(), first[1:].tolist(), usable.tolist(), strict=True)]
             out.append(pa.table([block.column("doc_id"), *(pa.array(_sums(x, piece, first) * usable) for x in each), pa.array(lists, pa.string())], schema=schema))
         return pa.concat_tables(out) if out else schema.empty_table()
 
@@ -243,6 +287,14 @@ def align_tokens(docs: DataFrame, models: Tokenizers) -> DataFrame:
     return result.unionByName(empty)
 
 
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys with the sum of their values."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[new], np.add.reduceat(values[order], new) if len(new) else values
+
+
 def _exact_sums(values: np.ndarray, piece: np.ndarray, size: int) -> np.ndarray:
     """Sums by piece in whole numbers; ``piece`` is ascending."""
     ends = np.concatenate([[0], np.cumsum(values)])
