@@ -20,7 +20,7 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_toke
 from quarry.llm.text import blocks, mix, ragged, span_hashes, utf8
 
 MARK = "▁"
-WORDS_AT_ONCE = 1 << 14
+WORDS_AT_ONCE = 1 << 13
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 AWKWARD = ["", " ", "a", "  two  blanks ", "\ttab\nline\r\n", "\x00\x01", "<s> </s> <unk> <0x41>", MARK, "\U0001f469‍\U0001f680 漢字",
@@ -92,10 +92,10 @@ class _Encoder:
     """Encodes blocks of texts; where the model allows it, each distinct word only once.
 
     Cuts that no piece can cross split a text into words whose ids don't depend on their
-    neighbours, so ids are kept by word, for up to ``most`` words.
+    neighbours, so ids are kept by word, until they take more than ``most_bytes``.
     """
 
-    def __init__(self, tokenizer: str, most: int = 1 << 20):
+    def __init__(self, tokenizer: str, most_bytes: int = 24 << 20):
         self.tokenizer, self.whole = tokenizer, None
         parts = json.loads(tokenizer)
         steps = [s["type"] for s in parts["normalizer"]["normalizers"]]
@@ -106,10 +106,10 @@ class _Encoder:
         self.words.encode_special_tokens = True
         self.line, *more = self.words.encode("\n", add_special_tokens=False).ids
         self.by_word &= not more
-        self.most = most
-        self._clear()
+        self.most_bytes = most_bytes
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
         self.keys, self.ids = np.empty(0, np.uint64), np.empty(0, np.int32)
         self.at, self.sizes, self.exact = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
 
@@ -149,8 +149,8 @@ class _Encoder:
         return self.ids[ragged(self.at[word], self.sizes[word])], np.diff(sizes[first]), np.diff(wrong[first]) == 0
 
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, leads: np.ndarray, keys: np.ndarray) -> None:
-        if len(self.keys) > self.most:
-            self._clear()
+        if sum(x.nbytes for x in (self.keys, self.ids, self.at, self.sizes, self.exact)) > self.most_bytes:
+            self.clear()
         new = ~np.isin(keys, self.keys, assume_unique=True, kind="sort") if len(self.keys) else np.ones(len(keys), bool)
         raw = data.tobytes()
         texts = [" " * lead + raw[a:b].decode() for a, b, lead in zip(*(x[new].tolist() for x in (starts, ends, leads)), strict=True)]
@@ -201,9 +201,11 @@ def encode_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
         if sent.value not in _encoders:
             _encoders.clear()
             _encoders[sent.value] = _Encoder(sent.value)
+        encoder = _encoders[sent.value]
+        encoder.clear()  # what the last task has learned
         for block in blocks(batches):
             missing = block.column("text").is_null()
-            ids, counts, exact = _encoders[sent.value].encode(block.column("text"))
+            ids, counts, exact = encoder.encode(block.column("text"))
             offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
             lists = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()), mask=missing)
             exact = pa.array(exact, mask=missing.to_numpy(zero_copy_only=False))

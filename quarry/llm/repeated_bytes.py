@@ -69,7 +69,7 @@ def first_documents(text: np.ndarray, starts: np.ndarray, docs: np.ndarray, widt
     number = np.empty(len(starts), dtype=np.int64)
     number[which] = np.cumsum(new) - 1
     at = starts[which[new]]
-    strings = np.ascontiguousarray(text[at[:, None] + np.arange(width)]).view(f"S{width}").ravel()
+    strings = np.lib.stride_tricks.sliding_window_view(text, width)[at].view(f"S{width}").ravel()
     return _Run(strings, first), number
 
 
@@ -132,7 +132,8 @@ def _elsewhere(width: int, buckets: int):
         rows = np.concatenate(parts)
         size = rows["size"].astype(np.int64)
         start = np.cumsum(size) - size
-        same = span_hashes(text, start, start + size)
+        same = np.concatenate([span_hashes(text[start[k[0]]:start[k[-1]] + size[k[-1]]], start[k] - start[k[0]], start[k] - start[k[0]] + size[k])
+                               for k in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(start // ARRAY_BYTES)) + 1)])
         order = np.lexsort((rows["doc"], same))
         new = np.append(True, same[order[1:]] != same[order[:-1]])
         first = np.empty(len(rows), dtype=np.int64)
@@ -146,25 +147,32 @@ def _elsewhere(width: int, buckets: int):
         group = np.cumsum(np.append(True, key[1:] != key[:-1])) - 1
         distinct = np.bincount(group, weights=first[left] == left)
         left = left[distinct[group] > 1]
+
+        def finish(found: _Run, number: np.ndarray, owner: np.ndarray, offset: np.ndarray, part: np.ndarray) -> None:
+            hit = np.flatnonzero(found.first[number] < rows["doc"][part][owner])
+            new = np.ones(len(hit), dtype=bool)
+            new[1:] = (np.diff(hit) != 1) | (owner[hit[1:]] != owner[hit[:-1]])
+            cuts = np.flatnonzero(new)
+            at_, own = hit[cuts], part[owner[hit[cuts]]]
+            out.append(_ranges(rows["row"][own], rows["at"][own] + offset[at_], np.diff(np.append(cuts, len(hit)))))
+
         arrays = []
         at = np.cumsum(size[left])
         for part in np.split(left, np.flatnonzero(np.diff(at // ARRAY_BYTES)) + 1) if len(left) else []:
+            # Equal strings have equal keys, and parts are in their order: arrays with smaller keys are done.
+            for done in [x for x in arrays if rows["key"][x[4][-1]] < rows["key"][part[0]]]:
+                finish(*done)
+            arrays = [x for x in arrays if rows["key"][x[4][-1]] >= rows["key"][part[0]]]
             sizes = size[part]
             begin = np.cumsum(sizes) - sizes
             starts = ragged(begin, sizes - width + 1)
             owner = np.repeat(np.arange(len(part)), sizes - width + 1)
             found, number = first_documents(text[ragged(start[part], sizes)], starts, rows["doc"][part][owner], width)
-            for other, *_, keys in arrays:
-                if keys[-1] >= rows["key"][part[0]]:  # equal strings have equal keys, and parts are in their order
-                    other.merge(found)
-            arrays.append((found, number, owner, starts - begin[owner], part, rows["key"][part]))
-        for found, number, owner, offset, part, _ in arrays:
-            hit = np.flatnonzero(found.first[number] < rows["doc"][part][owner])
-            new = np.ones(len(hit), dtype=bool)
-            new[1:] = (np.diff(hit) != 1) | (owner[hit[1:]] != owner[hit[:-1]])
-            cuts = np.flatnonzero(new)
-            at_, own = hit[cuts], part[owner[hit[cuts]]]
-            out.append(_ranges(rows["row"][own], rows["at"][own] + offset[at_], np.diff(np.append(cuts, len(hit)))))
+            for other in arrays:
+                other[0].merge(found)
+            arrays.append((found, number, owner, starts - begin[owner], part))
+        for done in arrays:
+            finish(*done)
         return as_table(pack(iter(out), buckets, "row"))
     return run
 

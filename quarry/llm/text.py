@@ -8,12 +8,14 @@ splitting code points give the same words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
+LONG_SPAN = 128
 SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
@@ -107,11 +109,19 @@ class Words:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit digests of the byte spans [start, end), by prefix sums of a polynomial."""
+    """64-bit digests of the byte spans [start, end), by prefix sums of a polynomial.
+
+    Long texts can be built so that polynomials modulo a power of two agree on them, so
+    spans of more than LONG_SPAN bytes get a cryptographic digest.  Takes 32 bytes of
+    memory for each byte of ``data``.
+    """
     n = len(data)
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(BYTE_CODES[data] * powers(BASE, n), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(INVERSE, n + 1)[starts])
+    out = mix((sums[ends] - sums[starts]) * powers(INVERSE, n + 1)[starts])
+    for i in np.flatnonzero(ends - starts > LONG_SPAN).tolist():
+        out[i] = int.from_bytes(blake2b(data[starts[i]:ends[i]], digest_size=8).digest())
+    return out
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:

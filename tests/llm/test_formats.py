@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import alignment, incidence, infill, token_files
+from quarry.llm.text import span_hashes
 from quarry.llm.wavelet import WaveletMatrix
 
 TEXTS = ["héllo wörld 漢字", "", None, "holds <P> a marker", "x" * 3000 + "é" * 2000, "\n\n a\nb  c\n", "ab<", "𝒳𝒴" * 50, "  \t ", "é ́x",
@@ -31,6 +32,14 @@ def vocabularies():
     return os.environ["TOKENIZER_DIR"]
 
 
+def test_long_words_built_to_collide():
+    """Two different words of 2048 letters on which every polynomial modulo 2**64 agrees."""
+    one = "".join("ab"[i.bit_count() & 1] for i in range(2048))
+    data = np.frombuffer((one + one.translate({97: "b", 98: "a"})).encode(), np.uint8)
+    first, second = span_hashes(data, np.array([0, 2048]), np.array([2048, 4096]))
+    assert first != second
+
+
 def test_wavelet_ranks():
     rng = np.random.default_rng(5)
     for size in (0, 1, 64, 65, 700):
@@ -78,7 +87,7 @@ def test_token_files(spark, docs, vocabularies, tmp_path, encoding):
     from tokenizers import Tokenizer
     model = open(f"{vocabularies}/word_bpe_49k.json", encoding="utf-8").read()
     path, fast = str(tmp_path / "tokens"), Tokenizer.from_str(model)
-    token_files.write_token_table(docs, path, model, end_id=2, drops_blanks=True, encoding=encoding)
+    token_files.write_token_table(docs, path, model, end_id=2, by_word=True, encoding=encoding)
     table = token_files.read_token_table(spark, path)
     found = token_files.id_checksums(token_files.with_starts(table, table)).orderBy("start").collect()
     start = 0
