@@ -37,7 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     first = rows.select("row_key", "doc_id").distinct().join(groups, "row_key") \
         .groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key")
-    return rows.join(first, "row_key", "left_semi").select(*COLUMNS).distinct()
+    # Equal rows already lie together after the join, so dropping them moves no text again.
+    return rows.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ CELLS = 1 << 20
 LONGEST = 4
 #: Shingles that more documents share are compared in blocks, so that pairs stay linear in the rows.
 FEW = 128
+#: Size of the bitmap that keeps texts out of a shuffle: 8 MB, whatever the input's size.
+FILTER_BITS = 1 << 26
 ENTRY = np.dtype([("key", "<u8"), ("digest", "<u8"), ("doc", "<i8"), ("size", "<i4"), ("at", "<i4"), ("need", "<i4")])
 
 
@@ -124,6 +126,16 @@ def _shared(entries: np.ndarray) -> pa.Table:
                      **{c: np.ascontiguousarray(kept[c]) for c in ("doc", "size", "at", "need")}})
 
 
+def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a doc_id of ``wanted``, and a few others whose ids hash to the same bits."""
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    part, place = F.bitmap_bucket_number(cell), F.bitmap_bit_position(cell)
+    bits = wanted.select(part.alias("_part"), place.alias("_place")).repartition("_part") \
+        .groupBy("_part").agg(F.bitmap_construct_agg("_place").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.join(F.broadcast(bits), part == F.col("_part")).filter(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Of the pairs (a, b) those at the threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +151,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
                 yield block.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").checkpoint()
+    # Spark would push a semi join below the bitmap's filter, and then all texts would be shuffled.
+    texts = _likely(docs.select("doc_id", "text"), wanted).join(wanted, "doc_id").checkpoint()
     one, two = texts.select(F.col("doc_id").alias("a"), "text"), texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other"))
     return pairs.join(one, "a").join(two, "b").select("a", "b", "text", "other").mapInArrow(run, "a bigint, b bigint")
 
