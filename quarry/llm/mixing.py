@@ -91,7 +91,7 @@ def mix_sources(sizes: DataFrame, block_words: int = 256, shard_words: int = 1 <
         .checkpoint()
 
     chunks = sources.filter("slots > 0").withColumn("chunk", F.explode(F.expr(f"sequence(0, (slots - 1) div {SLOTS_A_ROW})"))) \
-        .repartition("source", "chunk")
+        .repartition(int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "chunk")  # a number keeps the few rows apart
     slots = chunks.withColumn("slot", F.explode(F.expr(
         f"sequence(chunk * {SLOTS_A_ROW}, least(slots, (chunk + 1) * {SLOTS_A_ROW}) - 1)")))
     drawn = slots.select(
