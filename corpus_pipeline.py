@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    found = personal_data.find_personal_data(docs.select(*COLUMNS), personal_data.train_tagger(docs))
+    found = personal_data.find_personal_data(docs.select(*COLUMNS), personal_data.train_tagger())
     return found.withColumn("text", F.col("redacted")).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 

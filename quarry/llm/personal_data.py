@@ -1,31 +1,35 @@
 """Personal data: fixed patterns plus a linear-chain conditional random field.
 
 The patterns find well-formed e-mail addresses, IP addresses, card and phone numbers.
-The random field reads word shapes (``+0 (0) 0-0``) and their neighbours, so that it also
-finds numbers that are written in ways the patterns leave out, such as a phone number
-without its plus sign.  It is trained on a small labelled table, by default words around
-pattern matches, and decoded by Viterbi over all lines of a batch at once.
+The random field reads word shapes (``(0) 0-0``) and their neighbours, so that it also
+finds data in spellings that the patterns leave out, such as ``ann (at) example (dot) org``,
+IPv6 addresses or a phone number without its plus sign, and access tokens.  It is trained
+on the small labelled table in ``labelled_lines`` and decoded by Viterbi over all lines of
+a batch at once.
 """
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from quarry.llm.text import SEPARATOR, Words, blocks, span_hashes, utf8
+from quarry.llm.text import SEPARATOR, Words, blocks, mix, ragged, span_hashes, utf8
 
 KINDS = ("email", "ip", "card", "phone")
+#: What the random field tells apart; no pattern looks for the last one.
+TAGS = (*KINDS, "secret")
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,base:boolean>>"
-LABELS = 1 + len(KINDS)
+LABELS = 1 + len(TAGS)
 SHAPES = 1 << 12
 DIGITS = 24
 WINDOW = 24
+MANY_RUNS = 8
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -38,6 +42,70 @@ MARKS = np.zeros(256, dtype=bool)
 MARKS[[*b"0123456789@"]] = True
 DIGIT = np.zeros(256, dtype=bool)
 DIGIT[48:58] = True
+#: Marks that often touch a word without being part of it.
+AROUND = np.zeros(256, dtype=bool)
+AROUND[[*b"\"',;!?#*$%&|"]] = True
+#: Spellings that a labelled run must hold to count, and where its spans lie.  No search starts inside a run of
+#: characters whose start has failed, so that very long words cost no more than others.
+LOOSE = tuple(re.compile(p, re.IGNORECASE | re.ASCII) for p in (
+    r"(?<![\w.%+-])[\w.%+-]++\s?(?:@|[\[({]\s?at\s?[\])}])\s?[a-z0-9-]++(?:\s?(?:\.|[\[({]\s?dot\s?[\])}])\s?[a-z0-9-]++)+",
+    r"(?<![\w:])(?=[0-9a-f]{0,4}:)[0-9a-f:]{3,39}(?![\w:])|(?<![0-9])[0-9]{1,3}(?:[\[(]\.[\])][0-9]{1,3}){3}",
+    r"(?<![0-9])[0-9](?:[ ./-]?[0-9]){12,18}(?![0-9])",
+    r"(?<![0-9])\(?(?<![0-9])[0-9]++(?:[ ()./-]{1,2}[0-9]++)+",
+    r"(?<![\w-])[\w-]{20,}+"))
+#: Lines whose marked parts, {kind|text}, are what the random field should find, and lines that look similar
+#: but hold none.  # is any digit, ~ any hexadecimal one.
+LABELLED = """
+write to {email|word (at) word (dot) word} soon
+mail {email|word.word [at] word [dot] word [dot] word}
+{email|word(at)word.word} or call
+{email|word[at]word[dot]word} word
+{email|word## (at) word.word} word
+{ip|~~~~:~~~::~~~~} is down
+from {ip|~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~} to word
+host {ip|word::~~~:~~~~:~~~~:~~~~} answers
+{ip|###[.]##[.]#[.]##} word
+{ip|##(.)##(.)#(.)###} word
+card {card|####.####.####.####} word
+{card|####/####/####/####} word
+paid with {card|####-######-#####} today
+{card|#### ###### #####} word
+call {phone|(0##) ###-####} now
+{phone|(###) ###-####} word
+{phone|###-###-####} word
+{phone|0## ### ####} or later
+{phone|0##/#######} word
+tel. {phone|00## ## ### ####} word
+{phone|0#### ######} word
+{phone|###.###.####} word
+token = {secret|"~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~"} word
+key: {secret|~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~} word
+{secret|word_~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~} word
+secret={secret|'~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~'} word
+on 20##-##-## at ##:## word
+on ##.##.20## word
+##/##/#### word
+at ##:##:## word
+version #.#.# of word
+under word-word #.#. word
+License, Version #.#. word
+pages ###-### and ##-## word
+$#,###.## or #.## word
+### word and #### word
+in 19## and 20## word
+order ######## word
+number ################ word
+# # # ## ## ### word
+## ## #### word
+####-#### word
+###-#-##-######-# word
+word (word) word [word] word
+word @ word
+word (at word) word
+word-## word#word ##word
+word word, Word word. WORD word
+"word" word = word
+"""
 #: Letters by case, digits and non-ASCII bytes become one class each; other characters stand for themselves.
 CLASSES = np.arange(256, dtype=np.uint8)
 CLASSES[65:91], CLASSES[97:123], CLASSES[48:58], CLASSES[128:] = 65, 97, 48, 97
@@ -91,16 +159,30 @@ def word_features(words: Words) -> np.ndarray:
     kept[words.starts] = True
     rank = np.concatenate([[0], np.cumsum(kept)])
     shape = (span_hashes(classes[kept], rank[words.starts], rank[words.ends]) % np.uint64(SHAPES - 1)).astype(np.int64)
+    mixed = np.flatnonzero(rank[words.ends] - rank[words.starts] > MANY_RUNS)
+    shape[mixed] = _coarse_shapes(classes, words.starts[mixed], words.ends[mixed])
     digits = np.concatenate([[0], np.cumsum(DIGIT[words.data])])
     out = np.full((4, len(shape)), SHAPES - 1, dtype=np.int64)
     out[0], out[1, 1:], out[2, :-1] = shape, shape[:-1], shape[1:]
     out[3] = np.minimum(digits[words.ends] - digits[words.starts], DIGITS - 1)
+    out[3, mixed] = DIGITS - 1
     heads = line_heads(words)
     out[1, heads] = SHAPES - 1
     out[2, heads[1:] - 1] = SHAPES - 1
     return out
 
 
+def _coarse_shapes(classes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Shapes that only tell which marks a word holds, quotes and the like aside, for words with many changes."""
+    if not len(starts):
+        return np.empty(0, dtype=np.int64)
+    some = classes[ragged(starts, ends - starts)]
+    some[(some == 48) | (some == 65)] = 97
+    first = np.append(0, np.cumsum(ends - starts)[:-1])
+    held = np.bitwise_or.reduceat(np.where(AROUND[some], np.uint64(0), np.uint64(1) << (some % 64).astype(np.uint64)), first)
+    return (mix(held) % np.uint64(SHAPES - 1)).astype(np.int64)
+
+
 def line_heads(words: Words) -> np.ndarray:
     """Index of the first word of each line that has a word; a line never crosses into the next text."""
     if not len(words.starts):
@@ -185,45 +267,36 @@ def _marked(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(seen[offsets[1:]] > seen[offsets[:-1]])
 
 
-def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        text = block.column("text")
-        data, offsets = utf8(text)
-        words = Words(data, offsets)
-        features, points = word_features(words), _code_points(data)
-        rows, tags = [], []
-        for i in _marked(data, offsets):
-            first, last = words.first[i], words.first[i + 1]
-            starts, ends = points[words.starts[first:last]] - points[offsets[i]], points[words.ends[first:last]] - points[offsets[i]]
-            label = np.zeros(last - first, dtype=np.int64)
-            spans = pattern_spans(text[int(i)].as_py())
-            for kind, a, b in spans:
-                label[np.searchsorted(ends, a, side="right"):np.searchsorted(starts, b, side="left")] = kind + 1
-            for _, a, _ in spans[:4]:
-                at = max(0, min(int(np.searchsorted(ends, a, side="right")) - WINDOW // 2, len(label) - WINDOW))
-                if len(label) >= WINDOW:
-                    rows.append(features[:, first + at:first + at + WINDOW].ravel())
-                    tags.append(label[at:at + WINDOW])
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int64())), pa.array(tags, pa.list_(pa.int64()))],
-                                         names=["features", "labels"])
-
-
-def train_tagger(docs: DataFrame, max_rows: int = 1500) -> Tagger:
-    """Fit the random field on words around pattern matches in a sample of ``docs``.
-
-    The sample has about ``max_rows`` texts that hold a digit or an @, drawn by a hash
-    of the text, and at most four windows of WINDOW words from each.  Without any match
-    the field stays neutral and adds nothing.
-    """
-    rows = docs.filter(F.col("text").rlike("[0-9@]"))
-    share = min(1.0, max_rows / max(rows.count(), 1))
-    got = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text") \
-        .mapInArrow(_labelled, "features array<bigint>, labels array<bigint>").toArrow()
-    if not got.num_rows:
-        return Tagger()
-    both = np.array([f + t for f, t in sorted(zip(got["features"].to_pylist(), got["labels"].to_pylist(), strict=True))])
-    features = both[:, :4 * WINDOW].reshape(-1, 4, WINDOW).transpose(1, 0, 2)
-    return Tagger().fit(features, both[:, 4 * WINDOW:])
+def labelled_lines(copies: int = 12, seed: int = 5) -> tuple[list[str], np.ndarray]:
+    """The labelled table as lines of WINDOW words, each with other digits and neighbours, and the words' labels."""
+    rng = np.random.default_rng(seed)
+    around = ["word", "word", "word", "Word", "word,", "word.", "WORD", "a-word", "word's", "##", '"word', 'word"', "(##)", "##."]
+    marks = [("", ""), ("", ""), ("", ","), ("", "."), ('"', '"'), ("(", ")"), ("'", "'"), ("", "!!"), ("", "###")]
+    lines, labels = [], []
+    for line in LABELLED.strip().split("\n") * copies:
+        words, tags, tag = [], [], 0
+        left, right = marks[rng.integers(len(marks))]
+        for part in re.split(r"(\{\w+\||\}(?= |$))", line):
+            if part.startswith("{") and part[1:-1] in TAGS:
+                tag = TAGS.index(part[1:-1]) + 1
+            elif part.startswith("}"):
+                tag = 0
+            else:
+                words += f"{left}{part}{right}".split() if tag else part.split()
+                tags += [tag] * len(part.split())
+        before = int(rng.integers(0, WINDOW - len(words) + 1))
+        fill = [str(w) for w in rng.choice(around, WINDOW - len(words))]
+        text = " ".join([*fill[:before], *words, *fill[before:]])
+        lines.append(re.sub("[#~]", lambda m: "0123456789abcdef"[rng.integers(0, 10 if m[0] == "#" else 16)], text))
+        labels.append([0] * before + tags + [0] * (WINDOW - before - len(tags)))
+    return lines, np.array(labels)
+
+
+def train_tagger() -> Tagger:
+    """The random field, fitted on the labelled table; it takes a few seconds and is the same each time."""
+    lines, labels = labelled_lines()
+    features = word_features(Words(*utf8(pa.array(lines))))
+    return Tagger().fit(features.reshape(4, -1, WINDOW), labels)
 
 
 def _code_points(data: np.ndarray) -> np.ndarray:
@@ -231,14 +304,17 @@ def _code_points(data: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
 
 
-def _plausible(kind: int, text: str) -> bool:
-    """Whether a labelled run can be what its label says; a number that fails its check digit is no card."""
-    digits = _only_digits(text)
-    if kind == 0:
-        return any(True for _ in _emails(text))
-    if kind == 1:
-        return any(k == 1 for k, _, _ in pattern_spans(text))
-    return 13 <= len(digits) <= 19 and _luhn(digits) if kind == 2 else 7 <= len(digits) <= 15
+def _plausible(kind: int, text: str) -> Iterator[tuple[int, int]]:
+    """Where in a labelled run data stands that can be what the label says."""
+    for match in LOOSE[kind].finditer(text):
+        digits = _only_digits(match[0])
+        if kind == 1 and ":" in match[0]:
+            try:
+                ipaddress.IPv6Address(match[0])
+            except ValueError:
+                continue
+        if (True, True, 13 <= len(digits) <= 19 and _luhn(digits), 7 <= len(digits) <= 15, 4 <= len(digits) < len(match[0]))[kind]:
+            yield match.span()
 
 
 def _added(words: Words, tagger: Tagger) -> Iterator[tuple[int, int, int, int]]:
@@ -252,11 +328,10 @@ def _added(words: Words, tagger: Tagger) -> Iterator[tuple[int, int, int, int]]:
     cuts = np.append(np.flatnonzero(new), len(labels))
     for k in np.flatnonzero(labels[cuts[:-1]] > 0) if len(labels) else ():
         a, b = words.starts[cuts[k]], words.ends[cuts[k + 1] - 1]
-        piece = words.data[a:b]
-        solid = np.flatnonzero(((piece >= 48) & (piece < 58)) | ((piece | 32) >= 97) & ((piece | 32) < 123) | (piece == 40) | (piece == 43))
         kind = int(labels[cuts[k]]) - 1
-        if len(solid) and _plausible(kind, piece.tobytes().decode()):
-            yield int(np.searchsorted(words.first, cuts[k], side="right")) - 1, kind, a + solid[0], a + solid[-1] + 1
+        # Each byte as one character, so that places in the run are places in the text.
+        for span in _plausible(kind, words.data[a:b].tobytes().decode("latin-1")):
+            yield int(np.searchsorted(words.first, cuts[k], side="right")) - 1, kind, a + span[0], a + span[1]
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -285,7 +360,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
                     spans[i].append((kind, a, b, False))
             for i in (i for i, found in enumerate(spans) if found):
                 clean[i] = _redact(clean[i], spans[i])
-                spans[i] = [{"kind": KINDS[k], "start": a, "end": b, "base": base} for k, a, b, base in sorted(spans[i])]
+                spans[i] = [{"kind": TAGS[k], "start": a, "end": b, "base": base} for k, a, b, base in sorted(spans[i])]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_())]))
             yield pa.RecordBatch.from_arrays([*block.columns, pa.array(spans, kind), pa.array(clean, pa.string())],
                                              names=[*block.schema.names, "spans", "redacted"])
@@ -297,6 +372,6 @@ def _redact(text: str, spans: list[tuple[int, int, int, bool]]) -> str:
     out, at = [], 0
     for kind, a, b, _ in sorted(spans, key=lambda s: (s[1], -s[2])):
         if a >= at:
-            out += [text[at:a], f"<{KINDS[kind]}>"]
+            out += [text[at:a], f"<{TAGS[kind]}>"]
         at = max(at, b)
     return "".join([*out, text[at:]])

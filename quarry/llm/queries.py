@@ -35,7 +35,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document: counts and a digest of the pattern matches, and all spans."""
     docs = documents(spark, sf_dir).select("doc_id", "text")
-    found = personal_data.find_personal_data(docs, personal_data.train_tagger(docs))
+    found = personal_data.find_personal_data(docs, personal_data.train_tagger())
     base = F.filter("spans", lambda s: s["base"])
 
     def of(kind: str, spans: Column) -> Column:
@@ -44,7 +44,7 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    ordered = F.flatten(F.array(*[of(k, F.col("spans")) for k in personal_data.KINDS]))
+    ordered = F.flatten(F.array(*[of(k, F.col("spans")) for k in personal_data.TAGS]))
     counts = [F.size(of(k, base)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(F.filter(ordered, lambda s: s["base"])), 256).alias("base_sha256"),
                         listed(ordered).alias("spans"))

@@ -186,12 +186,25 @@ def test_personal_data(spark):
     text = "é write a.b+c@mail.example.org or call +1 (555) 010-9999 now 10.0.0.256 but 10.0.0.25 4111 1111 1111 1111 and 4111111111111112 @ x@y"
     found = {("email", "a.b+c@mail.example.org"), ("phone", "+1 (555) 010-9999"), ("ip", "10.0.0.25")}
     df = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, "a" * 200_000 + "@"), (5, "7" * 100_000)], "doc_id bigint, text string")
-    got = {r.doc_id: r for r in personal_data.find_personal_data(df, personal_data.train_tagger(df)).collect()}
+    got = {r.doc_id: r for r in personal_data.find_personal_data(df, personal_data.train_tagger()).collect()}
     assert {(s.kind, text[s.start:s.end]) for s in got[1].spans if s.base} == found
     assert "<email>" in got[1].redacted and got[2].redacted is None
     assert not any(got[i].spans for i in (2, 3, 4, 5))
 
 
+def test_other_spellings(spark):
+    # Made-up data in spellings that no pattern takes, and look-alikes that are no personal data.
+    hidden = [("email", "jane.roe (at) example (dot) net"), ("email", "tom[at]post[dot]example"), ("ip", "2001:db8:85a3::8a2e:370:7334"),
+              ("ip", "192[.]168[.]20[.]7"), ("phone", "(030) 555-0142"), ("phone", "030 555 0177"), ("card", "4111.1111.1111.1111"),
+              ("secret", "3f9a0c27be5d481e96a7c0d2f4b8135e7a6c9d10")]
+    clean = ["The meeting on 2024-05-17 at 10:30 took 45 minutes", "Licensed under Version 2.0. of 2004", "She bought 3 apples (green) for 12.50 in 1999",
+             "see pages 120-135 and 140-150 again", "order 28044901 left at 12:30:45 sharp", "number 5927243074273351 fails its check digit"]
+    texts = [f'Último día: we wrote "{value}" down and went home' for _, value in hidden] + clean
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: [(s.kind, r.text[s.start:s.end]) for s in r.spans] for r in personal_data.find_personal_data(df, personal_data.train_tagger()).collect()}
+    assert [got[i] for i in range(len(texts))] == [[h] for h in hidden] + [[] for _ in clean]
+
+
 def test_tagger_finds_what_patterns_miss():
     # Made-up shapes: a word of label 1 always follows shape 5.
     shapes = RNG.integers(0, 5, (200, 12))
@@ -262,6 +275,6 @@ def test_empty_tables(docs):
     assert shingle_join.near_duplicates(none).isEmpty()
     assert host_rules.judge_documents(none.withColumn("source", F.lit("s"))).isEmpty()
     assert mixing.mix_sources(none.select("doc_id", F.lit("s").alias("source"), F.lit(1).alias("size"))).isEmpty()
-    assert personal_data.find_personal_data(none, personal_data.train_tagger(none)).isEmpty()
+    assert personal_data.find_personal_data(none, personal_data.train_tagger()).isEmpty()
     assert chat.rotate_perspectives(as_turns(none)).isEmpty()
     assert vector_dedup.near_vectors(none.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"))).isEmpty()
