@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from quarry.llm.text import blocks, mix, ragged, span_hashes, utf8
+from quarry.llm.text import BLOCK_BYTES, blocks, mix, ragged, span_hashes, utf8
 
 MARK = "▁"
 WORDS_AT_ONCE = 1 << 13
@@ -203,7 +203,7 @@ def encode_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
             _encoders[sent.value] = _Encoder(sent.value)
         encoder = _encoders[sent.value]
         encoder.clear()  # what the last task has learned
-        for block in blocks(batches):
+        for block in blocks(batches, max_bytes=BLOCK_BYTES // 2):  # word digests and new words take many times a block's size
             missing = block.column("text").is_null()
             ids, counts, exact = encoder.encode(block.column("text"))
             offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
