@@ -27,23 +27,23 @@ ALLOWED_DELAY = timedelta(hours=2)
 ALLOWED_DELAY_MICROS = ALLOWED_DELAY // timedelta(microseconds=1)
 
 
-def _audit(spark: SparkSession, source: str) -> DataFrame:
-    return landing_stream(spark, source, AUDIT_LOG)
+def _audit(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+    return landing_stream(spark, source, AUDIT_LOG, files_per_trigger)
 
 
 def start_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
-                available_now: bool = True) -> StreamingQuery:
+                available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Append every audit event once to a Parquet table (exactly once across restarts)."""
-    s = _audit(spark, source).dropDuplicates(["log_id"]) \
+    s = _audit(spark, source, files_per_trigger).dropDuplicates(["log_id"]) \
         .select("log_id", "event_ts", "actor_id", "action", "table_name")
     return start(s.writeStream.format("parquet").option("path", out).outputMode("append"),
                  checkpoint, available_now)
 
 
 def start_hourly_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Distinct events per hour of event time and action; late events still count."""
-    s = _audit(spark, source).dropDuplicates(["log_id"])
+    s = _audit(spark, source, files_per_trigger).dropDuplicates(["log_id"])
     counts = s.groupBy(F.window("event_ts", "1 hour").alias("w"), upper_trim("action").alias("action")) \
         .agg(F.count(F.lit(1)).alias("event_count")) \
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "action", "event_count")
@@ -52,9 +52,9 @@ def start_hourly_counts(spark: SparkSession, source: str, out: str, checkpoint:
 
 
 def start_sliding_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """One-hour windows every 15 minutes: distinct events and distinct actors."""
-    s = _audit(spark, source).dropDuplicates(["log_id"])
+    s = _audit(spark, source, files_per_trigger).dropDuplicates(["log_id"])
     counts = s.groupBy(F.window("event_ts", "1 hour", "15 minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("event_count"), F.size(F.collect_set("actor_id")).cast("bigint").alias("actor_count")) \
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_count",
@@ -64,14 +64,14 @@ def start_sliding_counts(spark: SparkSession, source: str, out: str, checkpoint:
 
 
 def start_sessions(spark: SparkSession, source: str, out: str, checkpoint: str,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Per-actor sessions; a gap of more than 30 minutes starts a new one.
 
     Spark's session windows end ``gap`` after the last event and exclude that
     end, so the gap is 30 minutes plus one microsecond: an event exactly 30
     minutes after the previous one continues the session.
     """
-    s = _audit(spark, source).dropDuplicates(["log_id"]).filter(F.col("actor_id").isNotNull())
+    s = _audit(spark, source, files_per_trigger).dropDuplicates(["log_id"]).filter(F.col("actor_id").isNotNull())
     sessions = s.groupBy("actor_id", F.session_window("event_ts", SESSION_GAP).alias("w")).agg(
         F.min("event_ts").alias("session_start"), F.max("event_ts").alias("last_event_ts"),
         F.count(F.lit(1)).alias("event_count"),
@@ -135,14 +135,14 @@ def _hour_of(moment: datetime) -> Column:
 
 
 def start_late_drop(spark: SparkSession, source: str, out: str, checkpoint: str,
-                    available_now: bool = True) -> list[StreamingQuery]:
+                    available_now: bool = True, files_per_trigger: int = 1) -> list[StreamingQuery]:
     """Count on-time events by hour, each hour once it is final, with late events in a side table.
 
     Each event is stored once by its earliest copy, and is late when that copy arrived more
     than two hours after it happened.  Nothing is kept in streaming state: an hour's count is
     taken from the stored events when no on-time event can still reach it.
     """
-    return [start(_audit(spark, source).writeStream.foreachBatch(late_events_batch(out)), f"{checkpoint}/events", available_now)]
+    return [start(_audit(spark, source, files_per_trigger).writeStream.foreachBatch(late_events_batch(out)), f"{checkpoint}/events", available_now)]
 
 
 IDS_A_BLOCK = 1_000_000
@@ -210,9 +210,9 @@ def ingest_batch(out: str):
 
 
 def start_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Continuously ingest the trail into ``{out}/audit`` (clean) and ``{out}/quarantine``."""
-    return start(_audit(spark, source).writeStream.foreachBatch(ingest_batch(out)), checkpoint, available_now)
+    return start(_audit(spark, source, files_per_trigger).writeStream.foreachBatch(ingest_batch(out)), checkpoint, available_now)
 
 
 def ingest_result(spark: SparkSession, out: str) -> DataFrame:

@@ -105,9 +105,9 @@ def report_batch(out: str):
 
 
 def start_offsite_logins(spark: SparkSession, audit: str, attendance: str, out: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Keep ``{out}/reported`` equal to what both landing folders so far say about off-site logins."""
-    copies = login_copies(landing_stream(spark, audit, AUDIT_LOG)).unionByName(punch_copies(landing_stream(spark, attendance, ATTENDANCE)))
+    copies = login_copies(landing_stream(spark, audit, AUDIT_LOG, files_per_trigger)).unionByName(punch_copies(landing_stream(spark, attendance, ATTENDANCE, files_per_trigger)))
     return start(copies.writeStream.foreachBatch(report_batch(out)), checkpoint, available_now)
 
 
