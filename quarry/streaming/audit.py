@@ -1,13 +1,14 @@
 """Streaming jobs over the audit trail landing folder.
 
-Redelivered copies of an event share its log_id; the stream keeps every
-log_id it has seen in the state store (RocksDB, so the state can exceed
-memory) and drops later copies, however late they arrive.  Event-time
-columns are converted to TIMESTAMP instants where a watermark is needed.
+Redelivered copies of an event share its log_id, and later copies are dropped,
+however late they arrive.  ``start_dedup`` keeps every log_id it has seen in the
+state store (RocksDB, so the state can exceed memory); the other jobs look the
+ids up among the events that they have stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,15 +41,41 @@ def start_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
                  checkpoint, available_now)
 
 
+def hourly_counts(events: DataFrame) -> DataFrame:
+    return events.groupBy(F.window("event_ts", "1 hour").alias("w"), upper_trim("action").alias("action")) \
+        .agg(F.count(F.lit(1)).alias("event_count")) \
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "action", "event_count")
+
+
+def distinct_events_batch(out: str, seen: str, columns: list[str], result: Callable[[DataFrame], DataFrame]):
+    """foreachBatch writer: ``out`` becomes ``result`` of all events so far, each log_id once.
+
+    ``seen`` keeps the events that each batch was the first to bring.  A batch tried again
+    after a failure looks at earlier batches only and replaces what its first try has written.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        once = first_copy(batch.select("log_id", "received_at", *columns), "log_id", "received_at").drop("received_at")
+        earlier = existing_partitions(spark, seen, "batch", range(batch_id))
+        if earlier:
+            once = once.join(spark.read.schema("log_id bigint").parquet(*earlier), "log_id", "left_anti")
+        once.write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
+        events = spark.read.schema(once.schema).parquet(*earlier, f"{seen}/batch={batch_id}")
+        overwrite_table(out)(result(events), batch_id)
+    return write
+
+
+def _start_result(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool, files_per_trigger: int,
+                  columns: list[str], result: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    # The events seen belong to the checkpoint: a stream that starts afresh has seen none.
+    write = distinct_events_batch(out, f"{checkpoint}/seen", columns, result)
+    return start(_audit(spark, source, files_per_trigger).writeStream.foreachBatch(write), checkpoint, available_now)
+
+
 def start_hourly_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                         available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Distinct events per hour of event time and action; late events still count."""
-    s = _audit(spark, source, files_per_trigger).dropDuplicates(["log_id"])
-    counts = s.groupBy(F.window("event_ts", "1 hour").alias("w"), upper_trim("action").alias("action")) \
-        .agg(F.count(F.lit(1)).alias("event_count")) \
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "action", "event_count")
-    return start(counts.writeStream.outputMode("complete").foreachBatch(overwrite_table(out)), checkpoint,
-                 available_now)
+    return _start_result(spark, source, out, checkpoint, available_now, files_per_trigger, ["event_ts", "action"], hourly_counts)
 
 
 def start_sliding_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
