@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +23,7 @@ from quarry.sources.files import existing_partitions, partitioned_writer
 from quarry.sources.schemas import AUDIT_LOG
 from quarry.streaming.common import landing_stream, overwrite_table, start
 
-SESSION_GAP = "1800000001 microseconds"
+SESSION_GAP_MICROS = 30 * 60_000_000
 ALLOWED_DELAY = timedelta(hours=2)
 ALLOWED_DELAY_MICROS = ALLOWED_DELAY // timedelta(microseconds=1)
 
@@ -47,6 +47,19 @@ def hourly_counts(events: DataFrame) -> DataFrame:
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "action", "event_count")
 
 
+def sessions(events: DataFrame) -> DataFrame:
+    """Per-actor sessions: a gap of more than 30 minutes starts a new one, one of exactly 30 minutes does not."""
+    by_time = Window.partitionBy("actor_id").orderBy("event_ts")
+    gap = micros_between(F.lag("event_ts").over(by_time), "event_ts")
+    return events.filter("actor_id IS NOT NULL AND event_ts IS NOT NULL") \
+        .select("actor_id", "event_ts", lower_trim("table_name").alias("table_name"), (gap > SESSION_GAP_MICROS).cast("int").alias("starts")) \
+        .withColumn("session", F.coalesce(F.sum("starts").over(by_time), F.lit(0))) \
+        .groupBy("actor_id", "session").agg(
+            F.min("event_ts").alias("session_start"), F.max("event_ts").alias("last_event_ts"),
+            F.count(F.lit(1)).alias("event_count"), F.count_distinct("table_name").alias("table_count")) \
+        .drop("session")
+
+
 def distinct_events_batch(out: str, seen: str, columns: list[str], result: Callable[[DataFrame], DataFrame]):
     """foreachBatch writer: ``out`` becomes ``result`` of all events so far, each log_id once.
 
@@ -92,20 +105,8 @@ def start_sliding_counts(spark: SparkSession, source: str, out: str, checkpoint:
 
 def start_sessions(spark: SparkSession, source: str, out: str, checkpoint: str,
                    available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
-    """Per-actor sessions; a gap of more than 30 minutes starts a new one.
-
-    Spark's session windows end ``gap`` after the last event and exclude that
-    end, so the gap is 30 minutes plus one microsecond: an event exactly 30
-    minutes after the previous one continues the session.
-    """
-    s = _audit(spark, source, files_per_trigger).dropDuplicates(["log_id"]).filter(F.col("actor_id").isNotNull())
-    sessions = s.groupBy("actor_id", F.session_window("event_ts", SESSION_GAP).alias("w")).agg(
-        F.min("event_ts").alias("session_start"), F.max("event_ts").alias("last_event_ts"),
-        F.count(F.lit(1)).alias("event_count"),
-        F.size(F.collect_set(lower_trim("table_name"))).cast("bigint").alias("table_count")) \
-        .drop("w")
-    return start(sessions.writeStream.outputMode("complete").foreachBatch(overwrite_table(out)), checkpoint,
-                 available_now)
+    """Per-actor sessions over distinct events, late ones included."""
+    return _start_result(spark, source, out, checkpoint, available_now, files_per_trigger, ["event_ts", "actor_id", "table_name"], sessions)
 
 
 def late_events_batch(out: str):
