@@ -47,6 +47,22 @@ def hourly_counts(events: DataFrame) -> DataFrame:
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "action", "event_count")
 
 
+def sliding_counts(events: DataFrame) -> DataFrame:
+    """Events and distinct actors of the four one-hour windows that hold each quarter of an hour.
+
+    An actor's quarters are taken in order, and each counts them only in the windows that
+    their previous quarter did not reach, so no set of actors is built for a window.
+    """
+    quarters = events.groupBy("actor_id", F.window("event_ts", "15 minutes")["start"].alias("quarter")).agg(F.count(F.lit(1)).alias("n"))
+    previous = F.lag("quarter").over(Window.partitionBy("actor_id").orderBy("quarter"))
+    steps = quarters.withColumn("since", F.timestamp_diff("MINUTE", previous, F.col("quarter"))) \
+        .withColumn("back", F.explode(F.array(*[F.lit(m) for m in (0, 15, 30, 45)])))
+    is_new = F.col("actor_id").isNotNull() & (F.col("since").isNull() | (F.col("back") < F.col("since")))
+    return steps.groupBy(F.timestamp_add("MINUTE", -F.col("back"), F.col("quarter")).alias("window_start")) \
+        .agg(F.sum("n").alias("event_count"), F.count_if(is_new).alias("actor_count")) \
+        .select("window_start", F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"), "event_count", "actor_count")
+
+
 def sessions(events: DataFrame) -> DataFrame:
     """Per-actor sessions: a gap of more than 30 minutes starts a new one, one of exactly 30 minutes does not."""
     by_time = Window.partitionBy("actor_id").orderBy("event_ts")
@@ -94,13 +110,7 @@ def start_hourly_counts(spark: SparkSession, source: str, out: str, checkpoint:
 def start_sliding_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                          available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """One-hour windows every 15 minutes: distinct events and distinct actors."""
-    s = _audit(spark, source, files_per_trigger).dropDuplicates(["log_id"])
-    counts = s.groupBy(F.window("event_ts", "1 hour", "15 minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("event_count"), F.size(F.collect_set("actor_id")).cast("bigint").alias("actor_count")) \
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_count",
-                "actor_count")
-    return start(counts.writeStream.outputMode("complete").foreachBatch(overwrite_table(out)), checkpoint,
-                 available_now)
+    return _start_result(spark, source, out, checkpoint, available_now, files_per_trigger, ["event_ts", "actor_id"], sliding_counts)
 
 
 def start_sessions(spark: SparkSession, source: str, out: str, checkpoint: str,
