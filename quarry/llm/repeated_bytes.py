@@ -21,7 +21,8 @@ from quarry.llm.text import blocks, mix, ragged, span_hashes, utf8
 
 PIECE = 16
 SAMPLE = 20
-ARRAY_BYTES = 2 << 20
+#: Text of one suffix array; sorting and comparing takes over a hundred times as much memory.
+ARRAY_BYTES = 512 << 10
 LAST = 2**63 - 1
 SLICE = np.dtype([("key", "<u8"), ("row", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("size", "<i4")])
 RANGE = np.dtype([("row", "<u8"), ("at", "<i4"), ("n", "<i4")])
