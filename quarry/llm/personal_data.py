@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
-from quarry.llm.text import SEPARATOR, Words, blocks, mix, ragged, span_hashes, utf8
+from quarry.llm.text import SEPARATOR, SMALL_BLOCK_BYTES, Words, blocks, mix, ragged, span_hashes, utf8
 
 KINDS = ("email", "ip", "card", "phone")
 #: What the random field tells apart; no pattern looks for the last one.
@@ -346,7 +346,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(tagger)  # fixed size
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, max_bytes=SMALL_BLOCK_BYTES):
             text = block.column("text")
             data, offsets = utf8(text)
             points = _code_points(data)

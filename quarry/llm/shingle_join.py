@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.exchange import PACKED, bucket_count, by_bucket, pack
-from quarry.llm.text import FOLD, Words, blocks, mix, utf8, window_hashes
+from quarry.llm.text import FOLD, SMALL_BLOCK_BYTES, Words, blocks, mix, utf8, window_hashes
 from quarry.operators.components import connected_components
 from quarry.session import ensure_checkpoint_dir
 
@@ -69,7 +69,7 @@ def _summaries(docs: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, total = np.zeros(CELLS, dtype=np.int64), 0
         schema = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("digest", pa.int64()), ("cell", pa.int32())])
-        for block in blocks(batches):
+        for block in blocks(batches, max_bytes=SMALL_BLOCK_BYTES):
             sets = shingle_sets(block, width)
             both = np.concatenate(sets)
             cells += np.bincount((both % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
@@ -89,7 +89,7 @@ def _prefixes(docs: DataFrame, counts: np.ndarray, width: int, percent: int, buc
     sent = docs.sparkSession.sparkContext.broadcast(counts)  # CELLS numbers, whatever the input's size
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for block in blocks(batches):
+        for block in blocks(batches, max_bytes=SMALL_BLOCK_BYTES):
             ids, seen, out = block.column("doc_id").to_pylist(), {}, []
             sets = shingle_sets(block, width)
             for doc, found in zip(ids, sets, strict=True):
@@ -140,7 +140,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     """Of the pairs (a, b) those at the threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(iter([batch.rename_columns(["a", "b", "text", "other"])])):
+            for block in blocks(iter([batch.rename_columns(["a", "b", "text", "other"])]), max_bytes=SMALL_BLOCK_BYTES):
                 left = shingle_sets(block, width)
                 right = shingle_sets(block.select(["other"]).rename_columns(["text"]), width)
                 keep = []

@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
+#: For work that takes much memory for each byte and gains nothing from longer blocks.
+SMALL_BLOCK_BYTES = 512 << 10
 LONG_SPAN = 128
 SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
