@@ -61,7 +61,7 @@ class WordEncoder:
     ``most_bytes``, all are forgotten.
     """
 
-    def __init__(self, fast: Tokenizer, most_bytes: int = 96 << 20):
+    def __init__(self, fast: Tokenizer, most_bytes: int = 64 << 20):
         self.fast, self.model, self.most_bytes = fast, fast.model, most_bytes
         # Where preparing a text only lower-cases plain letters, these can go to the model itself.
         self.bare = all(fast.encode(w, add_special_tokens=False).ids == self._tokenize(w) for w in ("I", "the", "Reading", "ZEBRAS"))
@@ -106,6 +106,18 @@ class WordEncoder:
         return ids[ragged((np.cumsum(sizes) - sizes)[word], counts)], np.diff(ends)
 
 
+#: Kept between the tasks of a worker, with the words that they have learned.
+_encoders: dict[str, WordEncoder] = {}
+
+
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The worker's encoder for the JSON of a tokenizer; only the last one stays in memory."""
+    if tokenizer not in _encoders:
+        _encoders.clear()
+        _encoders[tokenizer] = WordEncoder(Tokenizer.from_str(tokenizer))
+    return _encoders[tokenizer]
+
+
 def write_token_table(docs: DataFrame, path: str, tokenizer: str, end_id: int | None = None, key: str = "doc_id",
                       by_word: bool = False, encoding: str = "dictionary", row_group_bytes: int = 32 << 20,
                       page_bytes: int = 256 << 10) -> None:
@@ -121,12 +133,11 @@ def write_token_table(docs: DataFrame, path: str, tokenizer: str, end_id: int |
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer)  # the vocabulary, whatever the input's size
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fast = Tokenizer.from_str(sent.value)
-        words = WordEncoder(fast)
+        words = word_encoder(sent.value)
         part, before = TaskContext.get().partitionId(), 0
         for block in blocks(batches, max_bytes=TEXT_BYTES):
             texts = block.column("text")
-            ids, counts = words.encode(texts) if by_word else encode_texts(fast, strings(pc.fill_null(texts, "")))
+            ids, counts = words.encode(texts) if by_word else encode_texts(words.fast, strings(pc.fill_null(texts, "")))
             if end_id is not None:
                 ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             offsets = np.concatenate([[0], np.cumsum(counts)])
@@ -152,9 +163,9 @@ def read_token_table(spark: SparkSession, path: str, key: str = "doc_id", key_ty
 def with_starts(tokens: DataFrame, table: DataFrame) -> DataFrame:
     """``tokens``, any rows of the token table ``table``, with ``start``: the ids of all documents before each."""
     parts = table.groupBy("part").agg(F.sum("n_tokens").alias("_ids"))
-    # One row for each file of the table.
+    # One row for each file of the table, so these go to the tokens and no ids are shuffled.
     earlier = F.sum("_ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    return tokens.drop("start").join(parts.select("part", F.coalesce(earlier, F.lit(0)).alias("_earlier")), "part") \
+    return tokens.drop("start").join(F.broadcast(parts.select("part", F.coalesce(earlier, F.lit(0)).alias("_earlier"))), "part") \
         .withColumn("start", F.col("_earlier") + F.col("before")).drop("_earlier")
 
 

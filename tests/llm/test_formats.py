@@ -104,6 +104,18 @@ def test_token_files(spark, docs, vocabularies, tmp_path, encoding):
     assert ("RLE_DICTIONARY" if encoding == "dictionary" else "DELTA_BINARY_PACKED") in column.encodings
 
 
+def test_places_of_documents_take_no_shuffle_of_their_ids(spark, docs, vocabularies, tmp_path):
+    model, path, threshold = open(f"{vocabularies}/word_bpe_49k.json", encoding="utf-8").read(), str(tmp_path / "tokens"), "spark.sql.autoBroadcastJoinThreshold"
+    token_files.write_token_table(docs, path, model, by_word=True)
+    table, before = token_files.read_token_table(spark, path), spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with a table too large for Spark to send it around by itself
+    try:
+        plan = token_files.with_starts(table, table)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_small_row_groups_and_empty_table(spark, docs, vocabularies, tmp_path):
     model = open(f"{vocabularies}/byte_bpe_50k.json", encoding="utf-8").read()
     token_files.write_token_table(docs.limit(0), str(tmp_path / "none"), model)
