@@ -1,4 +1,4 @@
-"""SentencePiece models run by the ``tokenizers`` library, on whole batches and several threads.
+"""SentencePiece models run by the ``tokenizers`` library, on whole blocks of texts.
 
 The model file is parsed once where the job starts; its normaliser, blank marker, scores
 or merges and byte fallback become a fast tokenizer, which goes to the tasks as text.
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from quarry.llm.text import BLOCK_BYTES, blocks, mix, ragged, span_hashes, utf8
+from quarry.llm.text import SMALL_BLOCK_BYTES, blocks, mix, ragged, span_hashes, utf8
 
 MARK = "▁"
-WORDS_AT_ONCE = 1 << 13
+WORDS_AT_ONCE = 1 << 12
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 AWKWARD = ["", " ", "a", "  two  blanks ", "\ttab\nline\r\n", "\x00\x01", "<s> </s> <unk> <0x41>", MARK, "\U0001f469‍\U0001f680 漢字",
@@ -187,32 +187,37 @@ class _Encoder:
 _encoders: dict[str, _Encoder] = {}
 
 
-def encode_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, tokenizer: str, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``ids``, ``n_tokens`` and ``exact`` added (existing columns of those names are replaced).
 
     ``exact`` tells whether decoding the ids gives the text back.  A null text has null
-    ids, no tokens and a null ``exact``; an empty one has an empty list.
+    ids, no tokens and a null ``exact``; an empty one has an empty list.  Without
+    ``keep_text`` the texts do not come back from the Python workers.
     """
     docs = docs.drop("ids", "n_tokens", "exact")
+    fields = [f for f in docs.schema.fields if keep_text or f.name != "text"]
+    kept = [f.name for f in fields]
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer)  # the vocabulary, whatever the input's size
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
+        # Tasks already use all cores, and each further thread would keep memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if sent.value not in _encoders:
             _encoders.clear()
             _encoders[sent.value] = _Encoder(sent.value)
         encoder = _encoders[sent.value]
         encoder.clear()  # what the last task has learned
-        for block in blocks(batches, max_bytes=BLOCK_BYTES // 2):  # word digests and new words take many times a block's size
+        for block in blocks(batches, max_bytes=SMALL_BLOCK_BYTES):  # word digests and new words take many times a block's size
             missing = block.column("text").is_null()
             ids, counts, exact = encoder.encode(block.column("text"))
             offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
             lists = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()), mask=missing)
             exact = pa.array(exact, mask=missing.to_numpy(zero_copy_only=False))
-            yield pa.RecordBatch.from_arrays([*block.columns, lists, pa.array(counts), exact],
-                                             names=[*block.schema.names, "ids", "n_tokens", "exact"])
+            rest = block.select(kept)
+            yield pa.RecordBatch.from_arrays([*rest.columns, lists, pa.array(counts), exact],
+                                             names=[*kept, "ids", "n_tokens", "exact"])
 
-    schema = StructType([*docs.schema.fields]).add("ids", DataType.fromDDL("array<int>")).add("n_tokens", "long").add("exact", "boolean")
+    schema = StructType(fields).add("ids", DataType.fromDDL("array<int>")).add("n_tokens", "long").add("exact", "boolean")
     return docs.mapInArrow(encode, schema)
 
 

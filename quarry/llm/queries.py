@@ -59,7 +59,7 @@ def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """SentencePiece ids of every document, checked by decoding them; ``folder`` defaults to TOKENIZER_DIR."""
     tokenizer = pieces.load_tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return pieces.encode_pieces(documents(spark, sf_dir).select("doc_id", "text"), tokenizer).drop("text")
+    return pieces.encode_pieces(documents(spark, sf_dir).select("doc_id", "text"), tokenizer, keep_text=False)
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tracemalloc
 from collections.abc import Callable
 from types import SimpleNamespace
@@ -9,7 +10,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 
-from quarry.llm import personal_data, repeated_bytes, shingle_join
+from quarry.llm import personal_data, pieces, repeated_bytes, shingle_join
 from quarry.llm.exchange import KEY_BITS
 
 MB = 1 << 20
@@ -76,3 +77,9 @@ def test_shingles():
     docs, batch = InProcess(), made_up_words(1000, 2000)
     shingle_join._summaries(docs, 5)
     assert peak(lambda: docs.run(batch)) < 30
+
+
+def test_pieces(spark):
+    docs, batch = InProcess(), made_up_words(1000, 2000)
+    pieces.encode_pieces(docs, pieces.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    assert peak(lambda: docs.run(batch)) < 40
