@@ -55,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each passage."""
     tokenizer = pieces.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return pieces.encode_pieces(docs.select("doc_id", "source", "lang", "text"), tokenizer).drop("text")
+    return pieces.encode_pieces(docs.select("doc_id", "source", "lang", "text"), tokenizer, keep_text=False)
 
 
 STAGES = [
