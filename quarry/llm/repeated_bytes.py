@@ -1,10 +1,10 @@
 """Remove byte strings that other documents hold too, exactly, with suffix arrays.
 
-Sampled 16-byte pieces that stand in one place only rule out the strings around them.
-What is left goes to shards by the piece with the least hash within each string, so equal
-strings meet.  A shard sorts its texts into suffix arrays, shared prefixes of at least the
-wanted length show equal strings, and where a shard needs several arrays they are merged
-by binary search.
+Each string is known by the 16-byte piece with the least hash in it, which equal strings have
+in common.  Pieces that stand in one place only rule out their strings; what is left goes to
+shards by these pieces, so equal strings meet.  A shard sorts its texts into suffix arrays,
+shared prefixes of at least the wanted length show equal strings, and where a shard needs
+several arrays they are merged by binary search.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from quarry.llm.suffixes import common_prefixes, eight_bytes, suffix_array
 from quarry.llm.text import blocks, mix, ragged, span_hashes, utf8
 
 PIECE = 16
-SAMPLE = 20
 #: Text of one suffix array; sorting and comparing takes over a hundred times as much memory.
 ARRAY_BYTES = 512 << 10
 LAST = 2**63 - 1
@@ -35,14 +34,22 @@ def _pieces(data: np.ndarray) -> np.ndarray:
     return mix(eight[:-8] * np.uint64(0x9E3779B97F4A7C15) + mix(eight[8:])) if len(data) >= PIECE else np.empty(0, np.uint64)
 
 
-def _sampled(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes, offsets, piece digests, and the positions and owners of the sampled pieces."""
+def _sampled(block: pa.RecordBatch, width: int = 50) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes, offsets, piece digests, and the runs of strings with one least piece: where they start, how many, which piece.
+
+    Equal strings have the same least piece wherever they stand, so one that no other run has settles all of its run.
+    """
     data, offsets = utf8(block.column("text"))
     digests = _pieces(data)
-    at = np.flatnonzero(digests % np.uint64(SAMPLE) == 0)
-    owner = np.searchsorted(offsets, at, side="right") - 1
-    inside = at + PIECE <= offsets[owner + 1]
-    return data, offsets, digests, at[inside], owner[inside]
+    n = max(len(data) - width + 1, 0)
+    starts = np.flatnonzero(np.arange(width, n + width) <= np.repeat(offsets[1:], np.diff(offsets))[:n])
+    if not len(starts):
+        return data, offsets, digests, starts, starts, np.empty(0, np.uint64)
+    least = least_of_next(digests, width - PIECE + 1)[starts]
+    new = np.ones(len(starts), dtype=bool)
+    new[1:] = (np.diff(starts) != 1) | (least[1:] != least[:-1])
+    cuts = np.flatnonzero(new)
+    return data, offsets, digests, starts[cuts], np.diff(np.append(cuts, len(starts))), least[cuts]
 
 
 def least_of_next(values: np.ndarray, width: int) -> np.ndarray:
@@ -90,32 +97,21 @@ class _Run:
 
 def _slices(block: pa.RecordBatch, shared: np.ndarray, width: int, buckets: int) -> pa.Table:
     """The strings that may stand elsewhere, neighbours with one least piece together as one slice."""
-    data, offsets, digests, at, _ = _sampled(block)
-    n = max(len(data) - width + 1, 0)
-    alone = at[~known(digests[at], shared)]
-    out = np.zeros(len(data) + width + 1, dtype=np.int64)
-    np.add.at(out, np.maximum(alone + PIECE - width, 0), 1)
-    np.add.at(out, alone + 1, -1)
-    starts = np.flatnonzero(np.cumsum(out)[:n] == 0)
-    owner = np.searchsorted(offsets, starts, side="right") - 1
-    inside = starts + width <= offsets[owner + 1]
-    starts, owner = starts[inside], owner[inside]
+    data, offsets, _, starts, count, least = _sampled(block, width)
+    wanted = known(least, shared)
+    starts, count, least = starts[wanted], count[wanted], least[wanted]
     if not len(starts):
         return SLICES.empty_table()
-    least = least_of_next(digests, width - PIECE + 1)[starts]
-    new = np.ones(len(starts), dtype=bool)
-    new[1:] = (np.diff(starts) != 1) | (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])
-    cuts = np.flatnonzero(new)
-    count = np.diff(np.append(cuts, len(starts)))
-    rows = np.empty(len(cuts), dtype=SLICE)
-    rows["key"], rows["row"] = mix(least[cuts]), block.column("row").to_numpy()[owner[cuts]]
-    rows["doc"] = block.column("doc_id").fill_null(LAST).to_numpy()[owner[cuts]]
-    rows["at"], rows["size"] = starts[cuts] - offsets[owner[cuts]], count + width - 1
+    owner = np.searchsorted(offsets, starts, side="right") - 1
+    rows = np.empty(len(starts), dtype=SLICE)
+    rows["key"], rows["row"] = mix(least), block.column("row").to_numpy()[owner]
+    rows["doc"] = block.column("doc_id").fill_null(LAST).to_numpy()[owner]
+    rows["at"], rows["size"] = starts - offsets[owner], count + width - 1
     bucket = (rows["key"] % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     packed = as_table(pack(iter([rows]), buckets))
     ends = np.append(0, np.cumsum(rows["size"][order].astype(np.int64)))
-    text = data[ragged(starts[cuts][order], rows["size"][order].astype(np.int64))].tobytes()
+    text = data[ragged(starts[order], rows["size"][order].astype(np.int64))].tobytes()
     bounds = ends[np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order))].tolist()
     texts = [pa.compress(text[a:b], codec="zstd", asbytes=True) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     return packed.append_column("text", pa.array(texts, pa.binary()))
@@ -198,8 +194,8 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 50) -> DataFrame:
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for block in blocks(batches):
-            _, _, digests, at, owner = _sampled(block)
-            yield keyed(digests[at], block.column("bucket").to_numpy()[owner])
+            _, offsets, _, starts, _, least = _sampled(block, width)
+            yield keyed(least, block.column("bucket").to_numpy()[np.searchsorted(offsets, starts, side="right") - 1])
 
     def cut(block: pa.RecordBatch, owner: np.ndarray, found: np.ndarray) -> pa.Table:
         data, offsets = utf8(block.column("text"))

@@ -67,6 +67,12 @@ def test_repeated_bytes_of_a_bucket():
     assert peak(lambda: repeated_bytes._elsewhere(50, 1)(slices)) < 120
 
 
+def test_strings_of_unique_pieces_are_sent_nowhere():
+    block = made_up_words(100, 2000)
+    block = block.append_column("row", block.column("doc_id"))
+    assert not repeated_bytes._slices(block, np.empty(0, np.uint64), 50, 1).num_rows
+
+
 def test_personal_data():
     docs, batch = InProcess(), made_up_words(1000, 2000)
     personal_data.find_personal_data(docs, personal_data.Tagger())
