@@ -151,8 +151,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
                 yield block.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # Spark would push a semi join below the bitmap's filter, and then all texts would be shuffled.
-    texts = _likely(docs.select("doc_id", "text"), wanted).join(wanted, "doc_id").checkpoint()
+    # The few texts that the bitmap lets through by chance drop out in the joins with the pairs.
+    texts = _likely(docs.select("doc_id", "text"), wanted).checkpoint()
     one, two = texts.select(F.col("doc_id").alias("a"), "text"), texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other"))
     return pairs.join(one, "a").join(two, "b").select("a", "b", "text", "other").mapInArrow(run, "a bigint, b bigint")
 

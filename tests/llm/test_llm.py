@@ -94,6 +94,18 @@ def test_near_duplicates(docs, width, percent):
     assert len(set(group.values())) < len(group) - 3
 
 
+def test_texts_are_chosen_for_comparison_without_a_shuffle(spark, docs, monkeypatch):
+    plans, threshold = [], "spark.sql.autoBroadcastJoinThreshold"
+    monkeypatch.setattr(type(docs), "checkpoint", lambda self: plans.append(self._jdf.queryExecution().executedPlan().toString()) or self)
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with texts too many for Spark to send them around
+    try:
+        shingle_join._verified(spark.createDataFrame([(1, 2)], "a bigint, b bigint"), docs, 3, 90)
+    finally:
+        spark.conf.set(threshold, before)
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
+
+
 def test_near_duplicates_keep_rows_without_an_id_of_their_own(spark):
     # Made-up texts: two without an id, two under one id, and a copy and a repeated row that go.
     a, b, c, d, e = (sentence(40) for _ in range(5))
